@@ -18,7 +18,8 @@ from snaprank.operators.records import rejected_records, valid_snapshots
 from snaprank.operators.ranking import target_positions
 from snaprank.operators.sessions import cut_sessions, first_in_arrival
 from snaprank.settings import DEFAULT_SETTINGS, RankingSettings
-from snaprank.sources.storage import work_dir
+from snaprank.plans.common import sessioned_table
+from snaprank.sources.storage import materialize, work_dir
 from snaprank.sources.tables import read_feed, read_table
 
 RANK_COLUMNS = [f"{m}_rank" for m in DEFAULT_SETTINGS.metrics]
@@ -86,20 +87,6 @@ def daily_report(
     return kept_reports(session_rankings(sessioned, settings), settings).select("key", "value")
 
 
-def run_daily_report(
-    spark: SparkSession,
-    as_of: dt.datetime | str,
-    input_dir: str,
-    output_dir: str,
-    settings: RankingSettings = DEFAULT_SETTINGS,
-) -> None:
-    """Batch job: read the landed topic in `input_dir`, write `report` (key, value) and
-    `rejects` (records set aside, with their error) below `output_dir`."""
-    feed = read_feed(spark, input_dir)
-    daily_report(feed, as_of, settings).write.mode("overwrite").parquet(f"{output_dir}/report")
-    rejected_records(feed).write.mode("overwrite").parquet(f"{output_dir}/rejects")
-
-
 def latest_run_start(spark: SparkSession, base_dir: str) -> dt.datetime:
     """Start instant of the most recent recorded job start: the `as_of` of the live job."""
     row = read_table(spark, base_dir, "app_runs").agg(
@@ -139,10 +126,31 @@ def per_run_report(
 
 def ranking_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Target positions in every session of every Date key, with the sentinel flag."""
-    rankings = session_rankings(sessioned_snapshots(read_feed(spark, base_dir)))
+    rankings = session_rankings(sessioned_table(spark, base_dir))
     return rankings.select("key", "session_start", "led_by_sentinel", *RANK_COLUMNS)
 
 
+def run_daily_report(
+    spark: SparkSession,
+    as_of: dt.datetime | str,
+    input_dir: str,
+    output_dir: str,
+    settings: RankingSettings = DEFAULT_SETTINGS,
+) -> None:
+    """Batch job: read the landed topic in `input_dir`, write `report` (key, value) and
+    `rejects` (records set aside, with their error) below `output_dir`.
+
+    Only the rows of as_of's UTC day are decoded into the snapshot table; invalid records
+    of the whole topic go to the rejects table and do not stop the job.
+    """
+    sessioned = sessioned_table(spark, input_dir, settings, day=as_of_day(as_of))
+    report = kept_reports(session_rankings(sessioned, settings), settings)
+    report.select("key", "value").write.mode("overwrite").parquet(f"{output_dir}/report")
+    rejected_records(read_feed(spark, input_dir)).write.mode("overwrite").parquet(
+        f"{output_dir}/rejects"
+    )
+
+
 def daily_ranking_report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job's report for the day of its latest recorded start, written and read back."""
     out = work_dir(spark, "daily_report")
@@ -150,14 +158,22 @@ def daily_ranking_report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
+def all_days_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows of every kept session of every Date key, positions as columns."""
+    rankings = session_rankings(sessioned_table(spark, base_dir))
+    return kept_reports(rankings).select(
+        "key", "session_start", *RANK_COLUMNS, "value", "n_rows"
+    )
+
+
 def ranking_report_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """The backfill report over every Date key, written as a table and read back."""
     out = work_dir(spark, "all_days_report")
-    feed = read_feed(spark, base_dir)
-    all_days_report(feed).write.parquet(f"{out}/report")
-    rejected_records(feed).write.parquet(f"{out}/rejects")
+    all_days_rankings(spark, base_dir).drop("n_rows").write.parquet(f"{out}/report")
+    rejected_records(read_feed(spark, base_dir)).write.parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/report")
 
 
 def ranking_report_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay of every recorded job start (see per_run_report)."""
     return per_run_report(read_feed(spark, base_dir), read_table(spark, base_dir, "app_runs"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint folder for one run of job `name`."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as a parquet table below the checkpoint folder and read it back.
+
+    Used where a plan branches (a summary joined back to its own rows): the branches then
+    scan the written table instead of recomputing the expensive part (JSON decoding, a
+    shuffle) once per branch. The table also cuts the lineage, so a lost executor costs a
+    re-read, not a recomputation from the raw topic.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
