@@ -79,33 +79,27 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Decode every stored record (copies included) into typed columns plus `error`.
-
-    Output: topic, partition, offset, record_ts, the ten payload fields (figures as INT,
-    null unless valid), date, instant (the Date as a timestamp), day (its UTC date) and
-    error (null for a valid record). With keep_value, the raw value is kept as well.
+def check_payload(
+    df: DataFrame, payload: str, earlier_checks: list[tuple[str, str]] = ()
+) -> DataFrame:
+    """Type and check the payload object held as JSON text in column `payload`.
+
+    Adds the ten payload fields (figures as INT, null unless valid), date, instant (the Date
+    as a timestamp), error and day (UTC date of a valid Date), and drops `payload` and
+    helper columns starting with `_`. `earlier_checks` are (boolean column, error) pairs
+    tested before the payload's own checks: no_payload, missing_field, bad_metric, bad_date.
     """
-    passthrough = [F.col(c) for c in RECORD_KEY] + [F.col("timestamp").alias("record_ts")]
-    if keep_value:
-        passthrough.append(F.col("value"))
-    opts = dict(_JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt")
-    env = records.select(
-        *passthrough,
-        F.col("value").isNull().alias("_is_null"),
-        F.from_json("value", _ENVELOPE_DDL, opts).alias("_env"),
+    keep = [c for c in df.columns if c != payload]
+    parsed = df.select(
+        *keep,
+        F.json_object_keys(payload).alias("_keys"),
+        F.from_json(payload, _PAYLOAD_DDL, _JSON_OPTIONS).alias("_p"),
     )
-    parsed = env.select(
-        *[c for c in env.columns if c != "_env"],
-        (F.col("_env").isNull() | F.col("_env._corrupt").isNotNull()).alias("_bad_json"),
-        F.json_object_keys("_env.payload").alias("_keys"),
-        F.from_json("_env.payload", _PAYLOAD_DDL, _JSON_OPTIONS).alias("_p"),
-    )
-
     member = {m: F.col(f"_p.`{m}`") for m in REQUIRED_MEMBERS}
     # Figures as longs and the shape checks, each computed once per record.
     checked = parsed.select(
-        *[c for c in parsed.columns if c != "_p"],
+        *keep,
+        "_keys",
         *[member[m].alias(col) for m, col in STRING_FIELDS],
         member["Date"].alias("date"),
         *[figure_value(member[m]).alias(f"_v_{col}") for m, col in FIGURES],
@@ -119,11 +113,12 @@ def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     metric_ok = _all(
         [F.coalesce(v.between(INT_MIN, INT_MAX), F.lit(False)) for v in values.values()]
     )
+    error = None
+    for cond, label in [*earlier_checks, ("_no_payload", "no_payload")]:
+        test = F.col("_keys").isNull() if cond == "_no_payload" else F.col(cond)
+        error = F.when(test, label) if error is None else error.when(test, label)
     error = (
-        F.when(F.col("_is_null"), "null_value")
-        .when(F.col("_bad_json"), "bad_json")
-        .when(F.col("_keys").isNull(), "no_payload")
-        .when(missing, "missing_field")
+        error.when(missing, "missing_field")
         .when(~metric_ok, "bad_metric")
         .when(F.col("instant").isNull(), "bad_date")
     )
@@ -142,6 +137,32 @@ def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     )
 
 
+def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Decode every stored record (copies included) into typed columns plus `error`.
+
+    Output: topic, partition, offset, record_ts, the ten payload fields (figures as INT,
+    null unless valid), date, instant (the Date as a timestamp), error (null for a valid
+    record) and day (UTC date of the Date). With keep_value, the raw value is kept as well.
+    """
+    passthrough = [F.col(c) for c in RECORD_KEY] + [F.col("timestamp").alias("record_ts")]
+    if keep_value:
+        passthrough.append(F.col("value"))
+    opts = dict(_JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt")
+    env = records.select(
+        *passthrough,
+        F.col("value").isNull().alias("_is_null"),
+        F.from_json("value", _ENVELOPE_DDL, opts).alias("_env"),
+    )
+    envelope = env.select(
+        *[c for c in env.columns if c != "_env"],
+        (F.col("_env").isNull() | F.col("_env._corrupt").isNotNull()).alias("_bad_json"),
+        F.col("_env.payload").alias("_payload"),
+    )
+    return check_payload(
+        envelope, "_payload", [("_is_null", "null_value"), ("_bad_json", "bad_json")]
+    )
+
+
 def _as_int(v: Column) -> Column:
     return F.when(v.between(INT_MIN, INT_MAX), v.cast("int"))
 

@@ -112,28 +112,3 @@ def session_summary(
         F.count(F.when(real, 1)).alias("n_real"),
         *[F.sum(F.col(m).cast("long")).alias(f"{m}_sum") for m in metrics],
     )
-
-
-def previous_timestamp(
-    rows: DataFrame, key: str = "date", ts: str = "record_ts", bucket_seconds: int = 600
-) -> DataFrame:
-    """Add `prev_ts`: the timestamp of the row before each row within its key, in time order
-    (null for a key's first row). Rows are spread over (key, time bucket) partitions; a
-    per-bucket summary, windowed per key, supplies the predecessor of each bucket's first
-    row, so a large key is never ordered in one task."""
-    bucket_us = bucket_seconds * 1_000_000
-    df = rows.withColumn("_t", F.unix_micros(F.col(ts))).withColumn(
-        "_bucket", F.floor(F.col("_t") / F.lit(bucket_us))
-    )
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy("_t")
-    df = df.withColumn("_lag", F.lag("_t").over(in_bucket))
-    buckets = df.groupBy(key, "_bucket").agg(F.max("_t").alias("_max_t"))
-    buckets = buckets.select(
-        key,
-        "_bucket",
-        F.lag("_max_t").over(Window.partitionBy(key).orderBy("_bucket")).alias("_before"),
-    )
-    out = df.join(buckets, [key, "_bucket"])
-    return out.withColumn(
-        "prev_ts", F.timestamp_micros(F.coalesce(F.col("_lag"), F.col("_before")))
-    ).drop("_t", "_bucket", "_lag", "_before")

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snaprank.functions.instants import utc_day
 from snaprank.functions.report import report_sentence
-from snaprank.operators.records import rejected_records, valid_snapshots
+from snaprank.operators.records import RECORD_KEY, decode_records, rejected_records, valid_snapshots
 from snaprank.operators.ranking import target_positions
 from snaprank.operators.sessions import cut_sessions, first_in_arrival
 from snaprank.settings import DEFAULT_SETTINGS, RankingSettings
-from snaprank.plans.common import sessioned_table
+from snaprank.plans.common import sessioned_table, sessions_of
 from snaprank.sources.storage import materialize, work_dir
 from snaprank.sources.tables import read_feed, read_table
 
@@ -136,19 +136,59 @@ def run_daily_report(
     input_dir: str,
     output_dir: str,
     settings: RankingSettings = DEFAULT_SETTINGS,
-) -> None:
+) -> dict[str, int]:
     """Batch job: read the landed topic in `input_dir`, write `report` (key, value) and
     `rejects` (records set aside, with their error) below `output_dir`.
 
-    Only the rows of as_of's UTC day are decoded into the snapshot table; invalid records
-    of the whole topic go to the rejects table and do not stop the job.
+    Every record is decoded once into a narrow table of distinct records; the day's valid
+    rows feed the report and the invalid ones the rejects table, so a bad record never stops
+    the job. Row counts of each stage are observed as a side output of the same actions
+    (they change nothing in the report) and returned.
     """
-    sessioned = sessioned_table(spark, input_dir, settings, day=as_of_day(as_of))
-    report = kept_reports(session_rankings(sessioned, settings), settings)
-    report.select("key", "value").write.mode("overwrite").parquet(f"{output_dir}/report")
-    rejected_records(read_feed(spark, input_dir)).write.mode("overwrite").parquet(
+    day = as_of_day(as_of)
+    feed = read_feed(spark, input_dir)
+    stored, passed, grouped, published = (Observation(n) for n in ("stored", "passed", "grouped", "published"))
+    decoded = decode_records(feed).observe(stored, F.count(F.lit(1)).alias("records"))
+    is_valid = F.col("error").isNull()
+    distinct = decoded.dropDuplicates(RECORD_KEY).observe(
+        passed,
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.count(F.when(is_valid, 1)).alias("valid"),
+        F.count(F.when(is_valid & (F.col("day") == F.lit(day)), 1)).alias("same_day"),
+    )
+    table = materialize(distinct, "decoded")
+    sessioned = sessions_of(table.filter(is_valid & (F.col("day") == F.lit(day))), settings)
+    rankings = session_rankings(sessioned, settings).observe(
+        grouped,
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(~F.col("led_by_sentinel"), 1)).alias("kept_sessions"),
+    )
+    report = kept_reports(rankings, settings).select("key", "value")
+    report = report.observe(published, F.count(F.lit(1)).alias("reports"))
+    report.write.mode("overwrite").parquet(f"{output_dir}/report")
+
+    reject_keys = table.filter(~is_valid).select(*RECORD_KEY, "error")
+    rejects = feed.join(reject_keys, RECORD_KEY).dropDuplicates(RECORD_KEY)
+    rejects.select(*RECORD_KEY, "timestamp", "value", "error").write.mode("overwrite").parquet(
         f"{output_dir}/rejects"
     )
+    counts: dict[str, int] = {}
+    for obs in (stored, passed, grouped, published):
+        counts.update({k: int(v or 0) for k, v in obs.get.items()})
+    return counts
+
+
+STAGES = ["records", "distinct_records", "valid", "same_day", "sessions", "kept_sessions", "reports"]
+
+
+def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows passing each stage of the daily report for the latest recorded job start,
+    counted while the report is produced."""
+    out = work_dir(spark, "daily_report")
+    counts = run_daily_report(spark, latest_run_start(spark, base_dir), base_dir, out)
+    return spark.createDataFrame(
+        [(s, counts.get(s, 0)) for s in STAGES], "stage STRING, n BIGINT"
+    )
 
 
 def daily_ranking_report_batch(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaprank.operators.sessions import previous_timestamp, session_summary
+from snaprank.operators.sequences import with_previous
+from snaprank.operators.sessions import session_summary
 from snaprank.plans.common import sessioned_table, snapshot_table
 from snaprank.settings import DEFAULT_SETTINGS, METRICS, RankingSettings
 
@@ -67,11 +68,13 @@ def gap_profile(
     snapshots: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per Date key with at least two rows: how consecutive rows sit against the gap."""
-    with_prev = previous_timestamp(snapshots, "date", "record_ts", settings.bucket_seconds)
-    gap = F.floor((F.unix_micros("record_ts") - F.unix_micros("prev_ts")) / F.lit(1000))
+    bucket_us = settings.bucket_seconds * 1_000_000
+    rows = snapshots.select("date", F.unix_micros("record_ts").alias("t"))
+    with_prev = with_previous(rows, ["date"], "t", F.floor(F.col("t") / F.lit(bucket_us)))
+    gap = F.floor((F.col("t") - F.col("prev_t")) / F.lit(1000))
     limit = settings.gap_ms
     return (
-        with_prev.filter(F.col("prev_ts").isNotNull())
+        with_prev.filter(F.col("prev_t").isNotNull())
         .withColumn("gap_ms", gap.cast("long"))
         .groupBy(F.col("date").alias("key"))
         .agg(
