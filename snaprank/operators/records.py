@@ -23,6 +23,7 @@ rejects table asks for it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -137,16 +138,20 @@ def check_payload(
     )
 
 
-def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_records(
+    records: DataFrame, keep_value: bool = False, extra: Sequence[str] = ()
+) -> DataFrame:
     """Decode every stored record (copies included) into typed columns plus `error`.
 
     Output: topic, partition, offset, record_ts, the ten payload fields (figures as INT,
     null unless valid), date, instant (the Date as a timestamp), error (null for a valid
-    record) and day (UTC date of the Date). With keep_value, the raw value is kept as well.
+    record) and day (UTC date of the Date). With keep_value, the raw value is kept as well,
+    and so are the `extra` columns.
     """
     passthrough = [F.col(c) for c in RECORD_KEY] + [F.col("timestamp").alias("record_ts")]
     if keep_value:
         passthrough.append(F.col("value"))
+    passthrough += [F.col(c) for c in extra]
     opts = dict(_JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt")
     env = records.select(
         *passthrough,
