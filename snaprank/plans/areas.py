@@ -24,7 +24,7 @@ def registry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_area_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported area codes the registry does not know."""
-    rows = area_rows(snapshot_table(spark, base_dir))
+    rows = area_rows(snapshot_table(spark, base_dir, written=False))
     codes = registry(spark, base_dir).select(F.col("code").alias("country_code"))
     return (
         rows.join(codes, "country_code", "left_anti")
@@ -39,7 +39,7 @@ def area_name_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     reg = registry(spark, base_dir).select(
         F.col("code").alias("country_code"), F.col("name").alias("registry_name")
     )
-    rows = snapshot_table(spark, base_dir).join(reg, "country_code")
+    rows = snapshot_table(spark, base_dir, written=False).join(reg, "country_code")
     pairs = (
         rows.filter(F.col("country") != F.col("registry_name"))
         .groupBy(F.col("country_code").alias("code"), "registry_name", "country")
@@ -64,7 +64,7 @@ def name_variants(snapshots: DataFrame, target: str) -> DataFrame:
 
 
 def target_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return name_variants(snapshot_table(spark, base_dir), DEFAULT_SETTINGS.target)
+    return name_variants(snapshot_table(spark, base_dir, written=False), DEFAULT_SETTINGS.target)
 
 
 def absent_reports(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:

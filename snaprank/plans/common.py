@@ -20,16 +20,19 @@ from snaprank.sources.tables import read_feed
 
 
 def snapshot_table(
-    spark: SparkSession, base_dir: str, day: dt.date | None = None
+    spark: SparkSession, base_dir: str, day: dt.date | None = None, written: bool = True
 ) -> DataFrame:
-    """One typed row per distinct valid record, written once and read back.
+    """One typed row per distinct valid record.
 
     With `day`, only rows whose Date falls on that UTC day are kept, before any shuffle.
+    With `written` (for plans that read the rows more than once) the rows are written once
+    and read back; otherwise they stay a lazy plan for a single reader.
     """
     snaps = valid_snapshots(read_feed(spark, base_dir))
     if day is not None:
         snaps = snaps.filter(F.col("day") == F.lit(day))
-    return materialize(snaps.dropDuplicates(RECORD_KEY), "snapshots")
+    snaps = snaps.dropDuplicates(RECORD_KEY)
+    return materialize(snaps, "snapshots") if written else snaps
 
 
 def decoded_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,8 +47,10 @@ def sessions_of(
     snapshots: DataFrame,
     settings: RankingSettings = DEFAULT_SETTINGS,
     day: dt.date | None = None,
+    written: bool = True,
 ) -> DataFrame:
-    """Session-tagged snapshot rows (already distinct), written once and read back."""
+    """Session-tagged snapshot rows (already distinct); written once and read back unless
+    `written` is off (a single reader)."""
     if day is not None:
         snapshots = snapshots.filter(F.col("day") == F.lit(day))
     sessioned = cut_sessions(
@@ -55,7 +60,7 @@ def sessions_of(
         bucket_seconds=settings.bucket_seconds,
         dedupe_on=None,
     )
-    return materialize(sessioned, "sessions")
+    return materialize(sessioned, "sessions") if written else sessioned
 
 
 def sessioned_table(
@@ -63,5 +68,7 @@ def sessioned_table(
     base_dir: str,
     settings: RankingSettings = DEFAULT_SETTINGS,
     day: dt.date | None = None,
+    written: bool = True,
 ) -> DataFrame:
-    return sessions_of(snapshot_table(spark, base_dir, day), settings)
+    """Session-tagged snapshot rows of the topic in `base_dir` (see sessions_of)."""
+    return sessions_of(snapshot_table(spark, base_dir, day), settings, written=written)

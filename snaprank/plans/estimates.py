@@ -14,7 +14,7 @@ from snaprank.plans.reports import RANK_COLUMNS, session_rankings
 def approx_distinct_areas_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct area codes per UTC day of the Date, from a HyperLogLog++ sketch (1% relative
     standard deviation), clamped to [1, rows of the day]."""
-    rows = area_rows(snapshot_table(spark, base_dir))
+    rows = area_rows(snapshot_table(spark, base_dir, written=False))
     per_day = rows.groupBy("day").agg(
         F.approx_count_distinct("country_code", rsd=0.01).alias("_est"),
         F.count(F.lit(1)).alias("_n"),
@@ -28,7 +28,7 @@ def approx_heavy_date_keys(spark: SparkSession, base_dir: str, share: float = 0.
     """Date keys holding at least `share` of all valid rows: the hot groups of the report's
     shuffle. Counting per key aggregates partially on every task before the shuffle, so the
     counts are exact at the cost of one small aggregate."""
-    per_key = snapshot_table(spark, base_dir).groupBy(F.col("date").alias("key")).agg(
+    per_key = snapshot_table(spark, base_dir, written=False).groupBy(F.col("date").alias("key")).agg(
         F.count(F.lit(1)).alias("approx_rows")
     )
     total = per_key.agg(F.sum("approx_rows")).first()[0] or 0
@@ -38,7 +38,7 @@ def approx_heavy_date_keys(spark: SparkSession, base_dir: str, share: float = 0.
 def approx_metric_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per Date key: rows and the 0.5, 0.9 and 0.99 quantiles of new cases, from a
     Greenwald-Khanna sketch (relative rank error 1e-4)."""
-    rows = area_rows(snapshot_table(spark, base_dir))
+    rows = area_rows(snapshot_table(spark, base_dir, written=False))
     q = F.percentile_approx("new_confirmed", [0.5, 0.9, 0.99], 10_000)
     per_key = rows.groupBy(F.col("date").alias("key")).agg(
         F.count(F.lit(1)).alias("n_rows"), q.alias("_q")

@@ -123,7 +123,7 @@ def page_vs_feed_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     summary responses and the topic."""
     cols = ["country_code", "date", *METRICS]
     page = split_pages(read_pages(spark, base_dir)).select(*cols).distinct()
-    feed = snapshot_table(spark, base_dir).select(*cols).distinct()
+    feed = snapshot_table(spark, base_dir, written=False).select(*cols).distinct()
     both = page.withColumn("_p", F.lit(True)).join(
         feed.withColumn("_f", F.lit(True)), cols, "full_outer"
     )

@@ -157,7 +157,11 @@ def run_daily_report(
         F.count(F.when(is_valid & (F.col("day") == F.lit(day)), 1)).alias("same_day"),
     )
     table = materialize(distinct, "decoded")
-    sessioned = sessions_of(table.filter(is_valid & (F.col("day") == F.lit(day))), settings)
+    # One day is a small slice of the topic: its sessions are recomputed by each reader
+    # rather than written.
+    sessioned = sessions_of(
+        table.filter(is_valid & (F.col("day") == F.lit(day))), settings, written=False
+    )
     rankings = session_rankings(sessioned, settings).observe(
         grouped,
         F.count(F.lit(1)).alias("sessions"),

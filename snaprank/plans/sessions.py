@@ -13,7 +13,7 @@ from snaprank.settings import DEFAULT_SETTINGS, METRICS, RankingSettings
 
 def session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every session of every Date key: bounds, size, distinct codes, first code."""
-    summary = session_summary(sessioned_table(spark, base_dir))
+    summary = session_summary(sessioned_table(spark, base_dir, written=False))
     return summary.select(
         "key", "session_start", "session_last", "n_rows", "n_codes", "first_code"
     )
@@ -22,13 +22,13 @@ def session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 def sentinel_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions suppressed because a sentinel heartbeat is their first row, with the number
     of real area rows each one took with it."""
-    summary = session_summary(sessioned_table(spark, base_dir), DEFAULT_SETTINGS.sentinel_code)
+    summary = session_summary(sessioned_table(spark, base_dir, written=False), DEFAULT_SETTINGS.sentinel_code)
     return summary.filter("led_by_sentinel").select("key", "session_start", "n_rows", "n_real")
 
 
 def global_totals_per_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """World totals behind each report: every figure summed over each kept session."""
-    summary = session_summary(sessioned_table(spark, base_dir), metrics=METRICS)
+    summary = session_summary(sessioned_table(spark, base_dir, written=False), metrics=METRICS)
     return summary.filter(~F.col("led_by_sentinel")).select(
         "key", "session_start", "n_rows", *[f"{m}_sum" for m in METRICS]
     )
@@ -36,7 +36,7 @@ def global_totals_per_session(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date keys that receive more than one report (the output key is not unique)."""
-    kept = session_summary(sessioned_table(spark, base_dir)).filter(~F.col("led_by_sentinel"))
+    kept = session_summary(sessioned_table(spark, base_dir, written=False)).filter(~F.col("led_by_sentinel"))
     return (
         kept.groupBy("key")
         .agg(
@@ -51,7 +51,7 @@ def report_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 def date_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, sessions, time span and share of all valid rows per Date string: the skew the
     job's grouping meets."""
-    summary = session_summary(sessioned_table(spark, base_dir))
+    summary = session_summary(sessioned_table(spark, base_dir, written=False))
     per_key = summary.groupBy("key").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_sessions"),
