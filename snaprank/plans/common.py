@@ -20,18 +20,24 @@ from snaprank.sources.tables import read_feed
 
 
 def snapshot_table(
-    spark: SparkSession, base_dir: str, day: dt.date | None = None, written: bool = True
+    spark: SparkSession,
+    base_dir: str,
+    day: dt.date | None = None,
+    written: bool = True,
+    distinct: bool = True,
 ) -> DataFrame:
-    """One typed row per distinct valid record.
+    """Typed rows of the valid records, one per distinct record.
 
     With `day`, only rows whose Date falls on that UTC day are kept, before any shuffle.
     With `written` (for plans that read the rows more than once) the rows are written once
-    and read back; otherwise they stay a lazy plan for a single reader.
+    and read back; otherwise they stay a lazy plan for a single reader. Without
+    `distinct`, exact redeliveries are left for a later shuffle to remove.
     """
     snaps = valid_snapshots(read_feed(spark, base_dir))
     if day is not None:
         snaps = snaps.filter(F.col("day") == F.lit(day))
-    snaps = snaps.dropDuplicates(RECORD_KEY)
+    if distinct:
+        snaps = snaps.dropDuplicates(RECORD_KEY)
     return materialize(snaps, "snapshots") if written else snaps
 
 
@@ -49,8 +55,9 @@ def sessions_of(
     day: dt.date | None = None,
     written: bool = True,
 ) -> DataFrame:
-    """Session-tagged snapshot rows (already distinct); written once and read back unless
-    `written` is off (a single reader)."""
+    """Session-tagged snapshot rows, once per record; written once and read back unless
+    `written` is off (a single reader). Copies of a record are removed in the session
+    shuffle, where they meet anyway."""
     if day is not None:
         snapshots = snapshots.filter(F.col("day") == F.lit(day))
     sessioned = cut_sessions(
@@ -58,7 +65,7 @@ def sessions_of(
         gap_ms=settings.gap_ms,
         key="date",
         bucket_seconds=settings.bucket_seconds,
-        dedupe_on=None,
+        dedupe_on=RECORD_KEY,
     )
     return materialize(sessioned, "sessions") if written else sessioned
 
@@ -71,4 +78,5 @@ def sessioned_table(
     written: bool = True,
 ) -> DataFrame:
     """Session-tagged snapshot rows of the topic in `base_dir` (see sessions_of)."""
-    return sessions_of(snapshot_table(spark, base_dir, day), settings, written=written)
+    snapshots = snapshot_table(spark, base_dir, day, distinct=False)
+    return sessions_of(snapshots, settings, written=written)
