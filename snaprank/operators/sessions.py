@@ -15,8 +15,9 @@ partitions instead:
    bucket edges and the last session start forward into buckets that open mid-session.
 3. The summary is joined back on (key, bucket).
 
-The rows are shuffled once, by (key, bucket); exact redeliveries are removed in the same
-exchange. Only the small bucket summary is shuffled by key alone.
+The rows are shuffled once, by (key, bucket), and sorted once; exact redeliveries sit next
+to each other in that sort and are removed there. Only the small bucket summary is
+shuffled by key alone.
 """
 
 from __future__ import annotations
@@ -51,14 +52,20 @@ def cut_sessions(
         "_bucket", F.floor(F.col("_t") / F.lit(bucket_us))
     )
     df = df.repartition(key, "_bucket")
-    if dedupe_on:
-        df = df.dropDuplicates([key, "_bucket", *dedupe_on])
 
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy("_t")
+    ids = list(dedupe_on or [])
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy("_t", *ids)
     prev = F.lag("_t").over(in_bucket)
     df = df.withColumn("_inner_start", F.when(prev.isNotNull() & (t - prev > gap_us), t))
+    if ids:
+        # Copies of one record have equal timestamps, so in this order they sit next to
+        # each other; the same sort that finds predecessors finds them.
+        record = F.struct(*[F.col(c) for c in ids])
+        df = df.withColumn("_copy", F.coalesce(F.lag(record).over(in_bucket) == record, F.lit(False)))
     # Default frame with an ordering: from the start of the bucket up to the row's peers.
     df = df.withColumn("_run_start", F.max("_inner_start").over(in_bucket))
+    if ids:
+        df = df.filter(~F.col("_copy")).drop("_copy")
 
     per_key = Window.partitionBy(key).orderBy("_bucket")
     buckets = df.groupBy(key, "_bucket").agg(
