@@ -46,26 +46,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
+def spread_over_cores(df: DataFrame, by: list[str]) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A landed table of one large file (one row group) is read by one task, and decoding
-    every record would then run on one core. Large inputs made of many files already give
-    enough tasks and pass through unchanged.
+    every record would then run on one core. Rows are spread by hashing the record key,
+    which also groups copies of a record for a later removal of copies. Large inputs made
+    of many files already give enough tasks and pass through unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *by)
     return df
 
 
 def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed topic, spread so that decoding uses every core."""
-    return spread_over_cores(read_table(spark, base_dir, "feed_records"))
+    return spread_over_cores(
+        read_table(spark, base_dir, "feed_records"), ["topic", "partition", "offset"]
+    )
 
 
 def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, base_dir, "summary_pages"))
+    return spread_over_cores(read_table(spark, base_dir, "summary_pages"), ["fetch_id"])
 
 
 def read_stream(
