@@ -130,44 +130,44 @@ def ranking_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return rankings.select("key", "session_start", "led_by_sentinel", *RANK_COLUMNS)
 
 
-def run_daily_report(
+def run_report(
     spark: SparkSession,
-    as_of: dt.datetime | str,
     input_dir: str,
     output_dir: str,
     settings: RankingSettings = DEFAULT_SETTINGS,
+    day: dt.date | None = None,
+    columns: tuple[str, ...] = ("key", "value"),
 ) -> dict[str, int]:
-    """Batch job: read the landed topic in `input_dir`, write `report` (key, value) and
-    `rejects` (records set aside, with their error) below `output_dir`.
-
-    Every record is decoded once into a narrow table of distinct records; the day's valid
-    rows feed the report and the invalid ones the rejects table, so a bad record never stops
-    the job. Row counts of each stage are observed as a side output of the same actions
-    (they change nothing in the report) and returned.
+    """Batch report job: read the landed topic in `input_dir`, write `report` (the given
+    columns of each kept session) and `rejects` (records set aside, with their error) below
+    `output_dir`. With `day`, only sessions of that UTC day are reported.
+
+    Every record is decoded once into a narrow table of distinct records; valid rows feed
+    the report and invalid ones the rejects table, so a bad record never stops the job.
+    Row counts of each stage are observed as a side output of the same actions (they change
+    nothing in the report) and returned.
     """
-    day = as_of_day(as_of)
     feed = read_feed(spark, input_dir)
     stored, passed, grouped, published = (Observation(n) for n in ("stored", "passed", "grouped", "published"))
     decoded = decode_records(feed).observe(stored, F.count(F.lit(1)).alias("records"))
     is_valid = F.col("error").isNull()
+    in_scope = is_valid if day is None else is_valid & (F.col("day") == F.lit(day))
     distinct = decoded.dropDuplicates(RECORD_KEY).observe(
         passed,
         F.count(F.lit(1)).alias("distinct_records"),
         F.count(F.when(is_valid, 1)).alias("valid"),
-        F.count(F.when(is_valid & (F.col("day") == F.lit(day)), 1)).alias("same_day"),
+        F.count(F.when(in_scope, 1)).alias("same_day"),
     )
     table = materialize(distinct, "decoded")
     # One day is a small slice of the topic: its sessions are recomputed by each reader
     # rather than written.
-    sessioned = sessions_of(
-        table.filter(is_valid & (F.col("day") == F.lit(day))), settings, written=False
-    )
+    sessioned = sessions_of(table.filter(in_scope), settings, written=day is None)
     rankings = session_rankings(sessioned, settings).observe(
         grouped,
         F.count(F.lit(1)).alias("sessions"),
         F.count(F.when(~F.col("led_by_sentinel"), 1)).alias("kept_sessions"),
     )
-    report = kept_reports(rankings, settings).select("key", "value")
+    report = kept_reports(rankings, settings).select(*columns)
     report = report.observe(published, F.count(F.lit(1)).alias("reports"))
     report.write.mode("overwrite").parquet(f"{output_dir}/report")
 
@@ -182,6 +182,18 @@ def run_daily_report(
     return counts
 
 
+def run_daily_report(
+    spark: SparkSession,
+    as_of: dt.datetime | str,
+    input_dir: str,
+    output_dir: str,
+    settings: RankingSettings = DEFAULT_SETTINGS,
+) -> dict[str, int]:
+    """The job of one start: key/value reports for the sessions of as_of's UTC day, with
+    the rejects table and the stage counts (see run_report)."""
+    return run_report(spark, input_dir, output_dir, settings, day=as_of_day(as_of))
+
+
 STAGES = ["records", "distinct_records", "valid", "same_day", "sessions", "kept_sessions", "reports"]
 
 
@@ -202,19 +214,13 @@ def daily_ranking_report_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/report")
 
 
-def all_days_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report rows of every kept session of every Date key, positions as columns."""
-    rankings = session_rankings(sessioned_table(spark, base_dir))
-    return kept_reports(rankings).select(
-        "key", "session_start", *RANK_COLUMNS, "value", "n_rows"
-    )
+ALL_DAYS_COLUMNS = ("key", "session_start", *RANK_COLUMNS, "value")
 
 
 def ranking_report_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """The backfill report over every Date key, written as a table and read back."""
     out = work_dir(spark, "all_days_report")
-    all_days_rankings(spark, base_dir).drop("n_rows").write.parquet(f"{out}/report")
-    rejected_records(read_feed(spark, base_dir)).write.parquet(f"{out}/rejects")
+    run_report(spark, base_dir, out, columns=ALL_DAYS_COLUMNS)
     return spark.read.parquet(f"{out}/report")
 
 
