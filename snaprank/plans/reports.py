@@ -149,8 +149,14 @@ def run_report(
     """
     feed = read_feed(spark, input_dir)
     stored, passed, grouped, published = (Observation(n) for n in ("stored", "passed", "grouped", "published"))
-    decoded = decode_records(feed).observe(stored, F.count(F.lit(1)).alias("records"))
     is_valid = F.col("error").isNull()
+    # The raw value is kept for rejected records only, so the rejects table comes out of
+    # the same single decode and the valid majority never carries its raw text along.
+    decoded = (
+        decode_records(feed, keep_value=True)
+        .withColumn("value", F.when(~is_valid, F.col("value")))
+        .observe(stored, F.count(F.lit(1)).alias("records"))
+    )
     in_scope = is_valid if day is None else is_valid & (F.col("day") == F.lit(day))
     distinct = decoded.dropDuplicates(RECORD_KEY).observe(
         passed,
@@ -161,7 +167,9 @@ def run_report(
     table = materialize(distinct, "decoded")
     # One day is a small slice of the topic: its sessions are recomputed by each reader
     # rather than written.
-    sessioned = sessions_of(table.filter(in_scope), settings, written=day is None)
+    sessioned = sessions_of(
+        table.filter(in_scope).drop("value", "error"), settings, written=day is None
+    )
     rankings = session_rankings(sessioned, settings).observe(
         grouped,
         F.count(F.lit(1)).alias("sessions"),
@@ -171,11 +179,10 @@ def run_report(
     report = report.observe(published, F.count(F.lit(1)).alias("reports"))
     report.write.mode("overwrite").parquet(f"{output_dir}/report")
 
-    reject_keys = table.filter(~is_valid).select(*RECORD_KEY, "error")
-    rejects = feed.join(reject_keys, RECORD_KEY).dropDuplicates(RECORD_KEY)
-    rejects.select(*RECORD_KEY, "timestamp", "value", "error").write.mode("overwrite").parquet(
-        f"{output_dir}/rejects"
+    rejects = table.filter(~is_valid).select(
+        *RECORD_KEY, F.col("record_ts").alias("timestamp"), "value", "error"
     )
+    rejects.write.mode("overwrite").parquet(f"{output_dir}/rejects")
     counts: dict[str, int] = {}
     for obs in (stored, passed, grouped, published):
         counts.update({k: int(v or 0) for k, v in obs.get.items()})
