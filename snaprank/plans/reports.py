@@ -232,5 +232,16 @@ def ranking_report_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ranking_report_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replay of every recorded job start (see per_run_report)."""
-    return per_run_report(read_feed(spark, base_dir), read_table(spark, base_dir, "app_runs"))
+    """Replay of every recorded job start: the report rows each run publishes for the UTC
+    day of its start. Only rows of days on which a run started are decoded into the
+    snapshot table; the run registry has a fixed size and is broadcast."""
+    runs = read_table(spark, base_dir, "app_runs")
+    run_days = F.broadcast(runs.select("run_id", utc_day(F.col("started_at")).alias("day")))
+    snaps = valid_snapshots(read_feed(spark, base_dir)).join(
+        run_days.select("day").distinct(), "day", "left_semi"
+    )
+    sessioned = sessions_of(materialize(snaps, "run_day_snapshots"))
+    rows = kept_reports(session_rankings(sessioned)).withColumn(
+        "day", F.substring("key", 1, 10).cast("date")
+    )
+    return rows.join(run_days, "day").select("run_id", "key", "session_start", "value")

@@ -194,3 +194,22 @@ def test_summary_pages(spark, base):
                 split.append((fid, r.fetched_at, pos, *vals))
     _same(pages.summary_page_split(spark, base).collect(), split)
     _same(pages.page_fetch_failures(spark, base).collect(), [(d, *v) for d, v in per_day.items()])
+
+
+def test_report_replay_per_run(spark, base, kept):
+    from snaprank.plans import reports
+
+    runs = spark.read.parquet(f"{base}/app_runs.parquet").collect()
+    expected = []
+    for run in runs:
+        day = run.started_at.astimezone(dt.timezone.utc).date() if run.started_at.tzinfo else run.started_at.date()
+        for key, group in kept:
+            if dt.date.fromisoformat(key[:10]) == day:
+                expected.append((run.run_id, key, min(r["ts"] for r in group), positions(group)))
+    got = [(r.run_id, r.key, r.session_start, [int(x[:-2]) for x in _positions_in(r.value)])
+           for r in reports.ranking_report_per_run(spark, base).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def _positions_in(sentence):
+    return [part.split()[0] for part in sentence.split(": ", 1)[1].split("; ")]
