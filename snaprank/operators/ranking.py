@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaprank.settings import METRICS
+from snaprank.sources.storage import materialize
 
 
 def order_key(k: int, metrics: Sequence[str] = METRICS, tiebreak: Sequence[Column] | None = None) -> Column:
@@ -97,6 +98,13 @@ def metric_places(
 
     Columns: group_cols, metric, place (1..n, no gaps), the `keep` columns and
     metric_value (the row's value of that metric, as long).
+
+    The order is total, so a row's place is the number of rows of its group and metric
+    sorted up to it. Rows are range-partitioned on (group, metric, order key), so a very
+    large group is spread over many tasks, and numbered inside each sorted partition; a
+    small per-partition summary, summed over earlier partitions, shifts each partition's
+    numbers to the group's places. The numbered rows are written once, so the numbering
+    cannot change between the two readers if a task runs again.
     """
     group_cols = list(group_cols)
     per_metric = F.array(
@@ -112,8 +120,25 @@ def metric_places(
     exploded = rows.select(*group_cols, *keep, F.explode(per_metric).alias("_m")).select(
         *group_cols, *keep, "_m.metric", "_m.okey", "_m.metric_value"
     )
-    w = Window.partitionBy(*group_cols, "metric").orderBy("okey")
-    return exploded.withColumn("place", F.row_number().over(w)).drop("okey")
+    ordering = [*group_cols, "metric", "okey"]
+    numbered = (
+        exploded.repartitionByRange(*ordering)
+        .sortWithinPartitions(*ordering)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+    )
+    numbered = materialize(numbered, "ordered_places")
+    slice_key = ["_part", *group_cols, "metric"]
+    slices = numbered.groupBy(*slice_key).agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(*group_cols, "metric").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    placed = numbered.join(slices, slice_key)
+    place = (F.col("_id") - F.col("_first") + F.col("_before") + 1).cast("int")
+    return placed.select(*group_cols, *keep, "metric", "metric_value", place.alias("place"))
 
 
 def _array_order_key(r: Column, k: int, metrics: Sequence[str]) -> Column:
