@@ -102,10 +102,11 @@ def position_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.filter(F.col("previous_day").isNotNull())
 
 
-def tie_decisions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def target_details(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per kept session with the target and per metric: the value of the target row that
-    gives its rank, how many other rows share that exact value, and the rank. Only metrics
-    where at least one other row shares it are returned."""
+    gives its rank, the rank, how many other rows share that exact value, and the leading
+    value of the session. One aggregate, one join to the rows and one counting aggregate,
+    all partially aggregated, as for the positions themselves."""
     rows = kept_session_rows(sessioned, settings)
     metrics = settings.metrics
     keyed = rows.select(
@@ -120,13 +121,12 @@ def tie_decisions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETT
         .agg(*[F.min(f"_o{k}").alias(f"_b{k}") for k in range(len(metrics))])
     )
     joined = keyed.join(best, SESSION)
+    n = len(metrics)
     counted = joined.groupBy(*SESSION).agg(
-        *[F.first(-F.col(f"_b{k}.m0")).alias(f"_tv{k}") for k in range(len(metrics))],
-        *[F.count(F.when(F.col(f"_o{k}") < F.col(f"_b{k}"), 1)).alias(f"_a{k}") for k in range(len(metrics))],
-        *[
-            F.count(F.when(F.col(f"_v{k}") == -F.col(f"_b{k}.m0"), 1)).alias(f"_eq{k}")
-            for k in range(len(metrics))
-        ],
+        *[F.first(-F.col(f"_b{k}.m0")).alias(f"_tv{k}") for k in range(n)],
+        *[F.count(F.when(F.col(f"_o{k}") < F.col(f"_b{k}"), 1)).alias(f"_a{k}") for k in range(n)],
+        *[F.count(F.when(F.col(f"_v{k}") == -F.col(f"_b{k}.m0"), 1)).alias(f"_eq{k}") for k in range(n)],
+        *[F.max(f"_v{k}").alias(f"_lead{k}") for k in range(n)],
     )
     per_metric = F.explode(
         F.array(
@@ -136,17 +136,37 @@ def tie_decisions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETT
                     F.col(f"_tv{k}").alias("target_value"),
                     (F.col(f"_eq{k}") - 1).alias("tied_rows"),
                     (F.col(f"_a{k}") + 1).cast("int").alias("rank"),
+                    F.col(f"_lead{k}").alias("leader_value"),
                 )
                 for k, m in enumerate(metrics)
             ]
         )
     ).alias("_m")
-    return (
-        counted.select(*SESSION, per_metric)
-        .select(*SESSION, "_m.*")
-        .filter(F.col("tied_rows") > 0)
+    return counted.select(*SESSION, per_metric).select(*SESSION, "_m.*")
+
+
+def tie_decisions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Metrics of kept sessions where at least one other row shares the exact value of the
+    target row that gives the target's rank."""
+    details = target_details(sessioned, settings)
+    return details.filter(F.col("tied_rows") > 0).select(
+        *SESSION, "metric", "target_value", "tied_rows", "rank"
     )
 
 
 def target_ties(spark: SparkSession, base_dir: str) -> DataFrame:
     return tie_decisions(sessioned_table(spark, base_dir))
+
+
+def target_gap_to_leader(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the target is from first place: per kept session with the target and per
+    figure, the leading value, the target's value and the gap between them."""
+    details = target_details(sessioned_table(spark, base_dir))
+    return details.select(
+        *SESSION,
+        "metric",
+        "rank",
+        "leader_value",
+        "target_value",
+        (F.col("leader_value") - F.col("target_value")).alias("gap"),
+    )

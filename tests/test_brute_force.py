@@ -213,3 +213,17 @@ def test_report_replay_per_run(spark, base, kept):
 
 def _positions_in(sentence):
     return [part.split()[0] for part in sentence.split(": ", 1)[1].split("; ")]
+
+
+def test_gap_to_leader(spark, base, kept):
+    expected = []
+    for key, group in kept:
+        if not any(r["country"] == "Brazil" for r in group):
+            continue
+        order = sorted(group, key=_arrival)
+        for k, m in enumerate(METRICS):
+            order.sort(key=lambda r: -r["m"][k])
+            place = next(i for i, r in enumerate(order) if r["country"] == "Brazil")
+            lead, mine = order[0]["m"][k], order[place]["m"][k]
+            expected.append((key, min(r["ts"] for r in group), m, place + 1, lead, mine, lead - mine))
+    _same(standings.target_gap_to_leader(spark, base).collect(), expected)
