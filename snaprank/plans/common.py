@@ -60,8 +60,10 @@ def sessions_of(
     shuffle, where they meet anyway."""
     if day is not None:
         snapshots = snapshots.filter(F.col("day") == F.lit(day))
+    columns = ["topic", "partition", "offset", "record_ts", "country", "country_code",
+               *settings.metrics, "date"]
     sessioned = cut_sessions(
-        snapshots,
+        snapshots.select(*columns),
         gap_ms=settings.gap_ms,
         key="date",
         bucket_seconds=settings.bucket_seconds,
