@@ -64,6 +64,7 @@ def name_variants(snapshots: DataFrame, target: str) -> DataFrame:
 
 
 def target_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spellings of the target's name that the exact match misses, with their rows and span."""
     return name_variants(snapshot_table(spark, base_dir, written=False), DEFAULT_SETTINGS.target)
 
 
@@ -89,6 +90,7 @@ def absent_reports(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SET
 
 
 def target_absent_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published reports without the target, flagged when a misspelt form of its name is present."""
     return absent_reports(sessioned_table(spark, base_dir))
 
 

@@ -60,6 +60,7 @@ def split_pages(pages: DataFrame) -> DataFrame:
 
 
 def summary_page_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable summary response split into one typed row per listed area, in list order."""
     return split_pages(read_pages(spark, base_dir))
 
 
@@ -153,4 +154,5 @@ def page_rankings(pages: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS
 
 
 def summary_page_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The target's six positions and report sentence for each usable summary response."""
     return page_rankings(read_pages(spark, base_dir))

@@ -87,4 +87,5 @@ def gap_profile(
 
 
 def session_gap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Date key: how consecutive rows sit against the session gap."""
     return gap_profile(snapshot_table(spark, base_dir))

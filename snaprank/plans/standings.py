@@ -34,6 +34,7 @@ def leaderboard(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETTIN
 
 
 def metric_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full ordering of every kept session on each metric."""
     return leaderboard(sessioned_table(spark, base_dir))
 
 
@@ -57,6 +58,7 @@ def area_positions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SET
 
 
 def all_areas_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every area's six positions in every kept session, as if it were the target."""
     return area_positions(sessioned_table(spark, base_dir))
 
 
@@ -85,6 +87,7 @@ def position_history(rankings: DataFrame) -> DataFrame:
 
 
 def target_position_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The target's positions in the last kept session of each day it appears in."""
     return position_history(session_rankings(sessioned_table(spark, base_dir)))
 
 
@@ -155,6 +158,7 @@ def tie_decisions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETT
 
 
 def target_ties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept sessions and metrics where a tie-break, not the target's value, settled its place."""
     return tie_decisions(sessioned_table(spark, base_dir))
 
 

@@ -68,6 +68,7 @@ def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed summary responses, spread so that parsing uses every core."""
     return spread_over_cores(read_table(spark, base_dir, "summary_pages"), ["fetch_id"])
 
 
