@@ -19,6 +19,28 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # the Global figures as text.
 _BODY_DDL = "Countries ARRAY<STRING>, Date STRING, Global STRING, _corrupt STRING"
 _GLOBAL_DDL = ", ".join(f"{m} BIGINT" for m in ("NewConfirmed", "TotalConfirmed", "NewDeaths", "TotalDeaths", "NewRecovered", "TotalRecovered"))
+# Reference statement (DuckDB SQL over the landed responses as `summary_pages`) of the
+# daily fetch failure counts; tests compare page_fetch_failures with it.
+PAGE_FETCH_FAILURES_SQL = """
+WITH fetches AS (
+  SELECT fetch_id, any_value(fetched_at) AS fetched_at, any_value(http_status) AS http_status,
+         any_value(body) AS body
+  FROM summary_pages GROUP BY fetch_id
+),
+judged AS (
+  SELECT fetched_at, http_status,
+         CASE WHEN http_status <> 200 OR body IS NULL THEN 1
+              WHEN NOT json_valid(body) THEN 1
+              WHEN json_type(body) <> 'OBJECT' THEN 1
+              WHEN coalesce(json_type(body, '$.Countries'), '') <> 'ARRAY' THEN 1
+              WHEN json_array_length(body, '$.Countries') = 0 THEN 1
+              ELSE 0 END AS failed
+  FROM fetches
+)
+SELECT CAST(fetched_at AS DATE) AS day, count(*) AS n_fetches, sum(failed) AS n_failed,
+       count(*) FILTER (WHERE http_status = 429) AS n_rate_limited
+FROM judged GROUP BY 1
+"""
 SPLIT_COLUMNS = [
     "fetch_id", "fetched_at", "position", "country", "country_code", "slug", *METRICS, "date",
 ]

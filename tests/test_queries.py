@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from snaprank.plans import records, reports, sessions, standings
+from snaprank.plans import pages, records, reports, sessions, standings
 from snaprank.sources.tables import read_feed
 
 from model import positions, sessions as model_sessions, snapshots
@@ -69,13 +69,15 @@ def test_top_k_is_a_prefix_of_the_leaderboard(spark, data_root):
     (records.producer_retry_duplicates, records.PRODUCER_RETRY_DUPLICATES_SQL),
     (records.offset_gaps, records.OFFSET_GAPS_SQL),
     (records.late_arrivals, records.LATE_ARRIVALS_SQL),
+    (pages.page_fetch_failures, pages.PAGE_FETCH_FAILURES_SQL),
 ])
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_record_queries_match_reference_sql(spark, data_root, query, sql, folder):
     base = f"{data_root}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW feed_records AS SELECT * FROM read_parquet('{base}/feed_records.parquet')")
+    for table in ("feed_records", "summary_pages"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{base}/{table}.parquet')")
     expected = _rows(con.execute(sql).fetchall())
     got = _rows(query(spark, base).collect())
     assert got == expected
