@@ -90,6 +90,17 @@ def read_stream(
     return reader.parquet(path)
 
 
+def stream_source(
+    spark: SparkSession, source: str | DataFrame, schema: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A streaming DataFrame of landed records: `source` is either a folder or parquet file
+    to watch, or a streaming DataFrame already in the landed shape (for example
+    `from_kafka(spark.readStream.format("kafka").options(**kafka_source_options(...)).load())`)."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_stream(spark, source, schema, max_files_per_trigger)
+
+
 def kafka_source_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     """Options for `spark.readStream.format("kafka")` that read a topic from the start."""
     return {
