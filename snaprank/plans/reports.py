@@ -137,6 +137,7 @@ def run_report(
     settings: RankingSettings = DEFAULT_SETTINGS,
     day: dt.date | None = None,
     columns: tuple[str, ...] = ("key", "value"),
+    strict: bool = False,
 ) -> dict[str, int]:
     """Batch report job: read the landed topic in `input_dir`, write `report` (the given
     columns of each kept session) and `rejects` (records set aside, with their error) below
@@ -145,7 +146,8 @@ def run_report(
     Every record is decoded once into a narrow table of distinct records; valid rows feed
     the report and invalid ones the rejects table, so a bad record never stops the job.
     Row counts of each stage are observed as a side output of the same actions (they change
-    nothing in the report) and returned.
+    nothing in the report) and returned. With `strict`, the job instead stops with an error,
+    before writing any report, when any record is invalid.
     """
     feed = read_feed(spark, input_dir)
     stored, passed, grouped, published = (Observation(n) for n in ("stored", "passed", "grouped", "published"))
@@ -165,6 +167,12 @@ def run_report(
         F.count(F.when(in_scope, 1)).alias("same_day"),
     )
     table = materialize(distinct, "decoded")
+    if strict:
+        seen = passed.get
+        if seen["valid"] < seen["distinct_records"]:
+            raise ValueError(
+                f"{seen['distinct_records'] - seen['valid']} invalid records in {input_dir}"
+            )
     # One day is a small slice of the topic: its sessions are recomputed by each reader
     # rather than written.
     sessioned = sessions_of(

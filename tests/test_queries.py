@@ -91,3 +91,10 @@ def test_daily_report_counts_each_stage(spark, data_root, tmp_path):
     assert counts["records"] == read_feed(spark, base).count()
     rejects = spark.read.parquet(f"{tmp_path}/rejects").count()
     assert counts["valid"] + rejects == counts["distinct_records"]
+
+
+def test_strict_report_stops_on_invalid_records(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    with pytest.raises(ValueError, match="invalid records"):
+        reports.run_report(spark, base, str(tmp_path), strict=True)
+    assert not (tmp_path / "report").exists()
