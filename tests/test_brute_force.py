@@ -227,3 +227,15 @@ def test_gap_to_leader(spark, base, kept):
             lead, mine = order[0]["m"][k], order[place]["m"][k]
             expected.append((key, min(r["ts"] for r in group), m, place + 1, lead, mine, lead - mine))
     _same(standings.target_gap_to_leader(spark, base).collect(), expected)
+
+
+def test_current_figures_keep_each_area_latest_update(spark, base, rows):
+    best = {}
+    for r in rows:
+        if r["code"] in ("XX", ""):
+            continue
+        order = (r["instant"], r["ts"], r["partition"], r["offset"])
+        if r["code"] not in best or order > best[r["code"]][0]:
+            best[r["code"]] = (order, r)
+    got = figures.current_figures_upsert(spark, base).select("country_code", "date", "record_ts", *METRICS)
+    _same(got.collect(), [(c, r["date"], r["ts"], *r["m"]) for c, (_, r) in best.items()])
