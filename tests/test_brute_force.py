@@ -239,3 +239,46 @@ def test_current_figures_keep_each_area_latest_update(spark, base, rows):
             best[r["code"]] = (order, r)
     got = figures.current_figures_upsert(spark, base).select("country_code", "date", "record_ts", *METRICS)
     _same(got.collect(), [(c, r["date"], r["ts"], *r["m"]) for c, (_, r) in best.items()])
+
+
+def test_page_duplicates_reconciliation_and_ranking(spark, data_root):
+    pages_dir = f"{data_root}/sf0.1"
+    fetches = {}
+    for r in spark.read.parquet(f"{pages_dir}/summary_pages.parquet").collect():
+        fetches.setdefault(r.fetch_id, r)
+    names = ["NewConfirmed", "TotalConfirmed", "NewDeaths", "TotalDeaths", "NewRecovered", "TotalRecovered"]
+    split, glob, dates = collections.defaultdict(list), {}, {}
+    for fid, r in fetches.items():
+        try:
+            body = json.loads(r.body) if r.http_status == 200 and r.body is not None else None
+        except ValueError:
+            body = None
+        entries = body.get("Countries") if isinstance(body, dict) else None
+        if not isinstance(entries, list) or not entries:
+            continue
+        dates[fid] = body.get("Date") if isinstance(body.get("Date"), str) else None
+        g = body.get("Global")
+        if isinstance(g, dict) and all(type(g.get(n)) is int for n in names):
+            glob[fid] = [g[n] for n in names]
+        for pos, entry in enumerate(entries, 1):
+            err, vals = decode(json.dumps({"payload": entry}))
+            if err is None:
+                split[fid].append(dict(pos=pos, country=vals[0], code=vals[1], m=list(vals[3:9])))
+    dups = collections.defaultdict(list)
+    for fid, entries in split.items():
+        for e in entries:
+            dups[(fid, e["code"])].append(tuple(e["m"]))
+    _same(pages.page_entry_duplicates(spark, pages_dir).collect(),
+          [(f, c, len(v), len(set(v)) == 1) for (f, c), v in dups.items() if len(v) > 1])
+    diffs = []
+    for fid, g in glob.items():
+        if split.get(fid):
+            sums = [sum(e["m"][k] for e in split[fid]) for k in range(6)]
+            diffs += [(fid, METRICS[k], g[k], sums[k]) for k in range(6) if g[k] != sums[k]]
+    _same(pages.page_global_reconciliation(spark, pages_dir).collect(), diffs)
+    ranked = []
+    for fid, entries in split.items():
+        model_rows = [dict(country=e["country"], m=e["m"], ts=e["pos"], partition=0, offset=0) for e in entries]
+        ranked.append((fid, dates[fid], *positions(model_rows)))
+    got = [tuple(r)[:8] for r in pages.summary_page_ranking(spark, pages_dir).collect()]
+    _same(got, ranked)
