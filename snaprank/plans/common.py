@@ -41,12 +41,11 @@ def snapshot_table(
     return materialize(snaps, "snapshots") if written else snaps
 
 
-def decoded_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct record with its error and typed fields, written once and read back."""
-    decoded = decode_records(read_feed(spark, base_dir)).dropDuplicates(
-        ["topic", "partition", "offset"]
-    )
-    return materialize(decoded, "decoded")
+def decoded_table(spark: SparkSession, base_dir: str, written: bool = False) -> DataFrame:
+    """Every distinct record with its error and typed fields; written once and read back
+    when `written` (several readers)."""
+    decoded = decode_records(read_feed(spark, base_dir)).dropDuplicates(RECORD_KEY)
+    return materialize(decoded, "decoded") if written else decoded
 
 
 def sessions_of(

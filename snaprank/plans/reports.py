@@ -95,32 +95,6 @@ def latest_run_start(spark: SparkSession, base_dir: str) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row.us)
 
 
-def all_days_report(feed: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Backfill: one report row per kept session of every Date key, positions as columns."""
-    rankings = session_rankings(sessioned_snapshots(feed, settings), settings)
-    return kept_reports(rankings, settings).select(
-        "key", "session_start", *[f"{m}_rank" for m in settings.metrics], "value"
-    )
-
-
-def per_run_report(
-    feed: DataFrame, runs: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Replay of every recorded job start: the report rows each run publishes for the UTC
-    day of its start. Runs on one day share the rows under their own run_id."""
-    run_days = runs.select("run_id", utc_day(F.col("started_at")).alias("day"))
-    snaps = valid_snapshots(feed).join(
-        run_days.select("day").distinct(), "day", "left_semi"
-    )
-    sessioned = cut_sessions(
-        snaps, gap_ms=settings.gap_ms, key="date", bucket_seconds=settings.bucket_seconds
-    )
-    rows = kept_reports(session_rankings(sessioned, settings), settings).withColumn(
-        "day", F.substring("key", 1, 10).cast("date")
-    )
-    return rows.join(run_days, "day").select("run_id", "key", "session_start", "value")
-
-
 # ---- queries over a folder of landed tables -------------------------------------------
 
 
