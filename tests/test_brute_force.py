@@ -282,3 +282,30 @@ def test_page_duplicates_reconciliation_and_ranking(spark, data_root):
         ranked.append((fid, dates[fid], *positions(model_rows)))
     got = [tuple(r)[:8] for r in pages.summary_page_ranking(spark, pages_dir).collect()]
     _same(got, ranked)
+
+
+def test_registry_name_mismatches_and_target_variants(spark, base, rows):
+    import unicodedata
+
+    def loose(x):
+        return unicodedata.normalize("NFC", x).strip().casefold()
+
+    registry = {r.code: r.name for r in spark.read.parquet(f"{base}/area_codes.parquet").collect()}
+    pairs = collections.Counter((r["code"], r["country"]) for r in rows
+                                if r["code"] in registry and r["country"] != registry[r["code"]])
+    expected = []
+    for (code, name), n in pairs.items():
+        if unicodedata.normalize("NFC", name) == registry[code]:
+            kind = "unicode_form"
+        elif loose(name) == loose(registry[code]):
+            kind = "case_or_space"
+        else:
+            kind = "other"
+        expected.append((code, registry[code], name, kind, n))
+    _same(areas.area_name_mismatch(spark, base).collect(), expected)
+    variants = collections.defaultdict(list)
+    for r in rows:
+        if r["country"] != "Brazil" and loose(r["country"]) == loose("Brazil"):
+            variants[r["country"]].append(r["ts"])
+    _same(areas.target_name_variants(spark, base).collect(),
+          [(c, len(v), min(v), max(v)) for c, v in variants.items()])
