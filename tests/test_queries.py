@@ -98,3 +98,11 @@ def test_strict_report_stops_on_invalid_records(spark, data_root, tmp_path):
     with pytest.raises(ValueError, match="invalid records"):
         reports.run_report(spark, base, str(tmp_path), strict=True)
     assert not (tmp_path / "report").exists()
+
+
+def test_command_line_report(spark, data_root, tmp_path):
+    from snaprank.__main__ import main
+
+    base = f"{data_root}/sf0.001"
+    counts = main(["report", "--input", base, "--output", str(tmp_path)])
+    assert counts["reports"] == spark.read.parquet(f"{tmp_path}/report").count() > 0
