@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +35,8 @@ RATE = 20.0
 #: A pair is dropped unseen if its registers are exp(MARGIN) times likelier at another
 #: similarity than at the threshold (about five standard deviations).
 MARGIN = 12.5
-#: Members of one bucket that a task compares with each other at a time.
-BUCKET_BLOCK = 2000
+#: A task compares members of one bucket in blocks of about this many shingles.
+BUCKET_BLOCK = 500_000
 
 
 def _shingle_sets(block: Block, size: int) -> list[np.ndarray]:
@@ -133,38 +133,17 @@ def plausible(
     return reached | (fit[:, 0] >= fit.max(axis=1) - MARGIN)
 
 
-def _as_registers(bands: pd.Series) -> np.ndarray:
-    return np.stack(bands.to_numpy()).astype(np.int64).view(np.uint16)
+def _bucket_links(percent: int):
+    """Find links between members of a bucket that are in different groups so far, one for
+    each probing member and other group. Rows arrive sorted by bucket and block; `probe`
+    marks the members to be compared with the rest."""
 
-
-def _near(n_a: Column, n_b: Column, percent: int) -> Column:
-    """Sets whose sizes differ more than this cannot reach the similarity."""
-    return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.join(ids, "id", "left_semi").select("id", "text")
-    sets = sets.mapInArrow(_full_sets(size), T.StructType(
-        [docs.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))]))
-    sets = materialize(sets.dropDuplicates(["id"]), "shingle_sets")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - common
-    return both.filter(100 * common >= percent * union).select("a", "b")
-
-
-def _bucket_pairs(percent: int):
-    """Compare members of a bucket that are in different groups so far. Rows arrive sorted
-    by bucket; `probe` marks those to be compared with the rest."""
-
-    def compare(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         probe = rows["probe"].to_numpy()
         left, right = np.flatnonzero(probe), np.flatnonzero(~probe)
-        ids, group, n = (rows[c].to_numpy() for c in ("id", "component", "n"))
-        registers = _as_registers(rows["bands"])
-        bands = registers.view(np.int64)
+        ids, group, n, sets = (rows[c].to_numpy() for c in ("id", "component", "n", "shingles"))
+        bands = np.stack(rows["bands"].to_numpy())
+        registers = bands.view(np.uint16)
         band = int(rows["band"].iloc[0])
         found = []
         for i in left:
@@ -174,10 +153,17 @@ def _bucket_pairs(percent: int):
             j = j[~(bands[j, :band] == bands[i, :band]).any(axis=1)]
             if len(j):
                 of = np.full(len(j), i)
-                fits = plausible(registers[of], registers[j], n[of], n[j], percent / 100)
-                found.append(np.stack([of[fits], j[fits]]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=int)
-        return ids[pairs[0]], ids[pairs[1]]
+                j = j[plausible(registers[of], registers[j], n[of], n[j], percent / 100)]
+            if len(j):
+                own, every = sets[i].view(np.uint64), np.concatenate(sets[j]).view(np.uint64)
+                at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+                starts = np.cumsum([0, *map(len, sets[j][:-1])])
+                common = np.add.reduceat((own[at] == every).astype(np.int64), starts)
+                j = j[100 * common >= percent * (n[i] + n[j] - common)]
+                j = j[np.unique(group[j], return_index=True)[1]]
+                found += [(i, k) for k in j]
+        pairs = np.array(found, dtype=int).reshape(-1, 2)
+        return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -187,16 +173,87 @@ def _bucket_pairs(percent: int):
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
             edges = [0, *cuts.tolist()]
             for low, high in zip(edges[:-1], edges[1:], strict=True):
-                a, b = compare(rows.iloc[low:high])
-                yield pd.DataFrame({"a": a, "b": b})
+                yield compare(rows.iloc[low:high])
             held = rows.iloc[edges[-1] :]
         if held is not None and len(held):
-            a, b = compare(held)
-            yield pd.DataFrame({"a": a, "b": b})
+            yield compare(held)
 
     return run
 
 
+def _full_sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Shingle sets of the documents in `ids`, once each: (id, shingles)."""
+    schema = T.StructType(
+        [docs.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))]
+    )
+    sets = docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(
+        _full_sets(size), schema
+    )
+    return sets.dropDuplicates(["id"])
+
+
+def _links_to_smallest(banded: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Links between the members of a bucket and its smallest member."""
+
+    @F.pandas_udf("boolean")
+    def may_link(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+        registers = [np.stack(x.to_numpy()).astype(np.int64).view(np.uint16) for x in (a, b)]
+        return pd.Series(plausible(*registers, n_a.to_numpy(), n_b.to_numpy(), percent / 100))
+
+    pairs = banded.filter("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b"))
+    side = candidates.select("id", F.size("shingles").alias("n"), "bands", "shingles")
+    pairs = (
+        pairs.distinct()
+        .join(side.toDF("a", "n_a", "bands_a", "left"), "a")
+        .join(side.toDF("b", "n_b", "bands_b", "right"), "b")
+        .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .filter(may_link("bands_a", "bands_b", "n_a", "n_b"))
+    )
+    common = F.size(F.array_intersect("left", "right"))
+    return pairs.filter(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select(
+        "a", "b"
+    )
+
+
+def _links_across_groups(
+    banded: DataFrame, candidates: DataFrame, groups: DataFrame, percent: int
+) -> DataFrame:
+    """Links (a, b) within buckets whose members are in different groups."""
+    grouped = candidates.join(groups, candidates["id"] == groups["node"], "left").select(
+        "id", F.size("shingles").alias("n"), "bands", "shingles",
+        F.coalesce("component", "id").alias("component"),
+    )
+    grouped = materialize(grouped, "first_groups")
+    rows = banded.filter("size > 2").select("id", "band", "key")
+    rows = rows.join(grouped.select("id", "n", "component"), "id")
+    inside = rows.groupBy("band", "key", "component").agg(F.sum("n").alias("n"))
+    buckets = inside.groupBy("band", "key").agg(
+        F.sum("n").alias("total"), F.max(F.struct("n", "component")).alias("largest")
+    )
+    blocks = lambda n: F.ceil(n / F.lit(BUCKET_BLOCK))
+    buckets = buckets.filter("total > largest.n").select(
+        "band", "key", F.col("largest.component").alias("main"),
+        blocks(F.col("total") - F.col("largest.n")).alias("probes"),
+        blocks(F.col("total")).alias("all"),
+    )
+    rows = rows.join(buckets, ["band", "key"])
+    block = lambda n: F.pmod(F.xxhash64("id"), n)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    probing = rows.filter("component <> main").select(
+        "id", "band", "key", F.lit(True).alias("probe"), block("probes").alias("i"),
+        each("all").alias("j"),
+    )
+    probed = rows.select(
+        "id", "band", "key", F.lit(False).alias("probe"), each("probes").alias("i"),
+        block("all").alias("j"),
+    )
+    place = ["band", "key", "i", "j"]
+    rows = probing.union(probed).join(grouped, "id")
+    rows = rows.repartition(*place).sortWithinPartitions(*place)
+    schema = T.StructType([T.StructField(c, grouped.schema["id"].dataType) for c in "ab"])
+    return rows.mapInPandas(_bucket_links(percent), schema).distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -231,34 +288,17 @@ def near_duplicates(
         copies.agg(F.min(F.struct("id", "bands")).alias("first")).select(*content, "first.*"),
         "distinct_sets",
     )
-    banded = sets.select("id", F.posexplode("bands").alias("band", "key"))
+    banded = sets.select("id", "n", F.posexplode("bands").alias("band", "key"))
     buckets = banded.groupBy("band", "key").agg(F.min("id").alias("low"), F.count("id").alias("size"))
-    pairs = banded.join(buckets.filter("size > 1"), ["band", "key"]).filter("id <> low")
-    pairs = pairs.select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-
-    @F.pandas_udf("boolean")
-    def may_link(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-        return pd.Series(plausible(
-            _as_registers(a), _as_registers(b), n_a.to_numpy(), n_b.to_numpy(), similarity / 100
-        ))
-
-    side = sets.select("id", "n", "bands")
-    pairs = pairs.join(side.toDF("a", "n_a", "bands_a"), "a").join(
-        side.toDF("b", "n_b", "bands_b"), "b"
-    )
-    pairs = pairs.filter(_near(F.col("n_a"), F.col("n_b"), similarity))
-    pairs = pairs.filter(may_link("bands_a", "bands_b", "n_a", "n_b")).select("a", "b")
-    links = materialize(
-        _confirmed(materialize(pairs, "pairs"), docs, shingle_words, similarity), "first_links"
+    banded = materialize(
+        banded.join(buckets.filter("size > 1"), ["band", "key"]), "shared_buckets"
     )
-
-    groups = connected_components(links)
-    grouped = sets.join(groups, sets["id"] == groups["node"], "left").select(
-        "id", "n", "bands", F.coalesce("component", "id").alias("component")
+    candidates = _full_sets_of(docs, banded.select("id").distinct(), shingle_words)
+    candidates = materialize(candidates.join(sets.drop(*content), "id"), "candidates")
+    links = materialize(_links_to_smallest(banded, candidates, similarity), "first_links")
+    rest = _links_across_groups(
+        banded, candidates, connected_components(links), similarity
     )
-    grouped = materialize(grouped, "first_groups")
-    rest = _across_groups(grouped, similarity)
-    rest = _confirmed(materialize(rest, "pairs"), docs, shingle_words, similarity)
     groups = connected_components(links.union(rest))
 
     named = sets.join(groups, sets["id"] == groups["node"], "left").select(
@@ -275,40 +315,6 @@ def near_duplicates(
     )
 
 
-def _across_groups(grouped: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of one bucket whose members are in different groups."""
-    banded = grouped.select("id", "component", F.posexplode("bands").alias("band", "key"))
-    inside = banded.groupBy("band", "key", "component").agg(F.count("id").alias("n"))
-    buckets = inside.groupBy("band", "key").agg(
-        F.sum("n").alias("size"), F.count("n").alias("groups"),
-        F.max(F.struct("n", "component")).alias("largest"),
-    )
-    blocks = lambda n: F.ceil(n / F.lit(BUCKET_BLOCK))
-    buckets = buckets.filter("groups > 1 and size > 2").select(
-        "band", "key", F.col("largest.component").alias("main"),
-        blocks(F.col("size") - F.col("largest.n")).alias("probes"), blocks(F.col("size")).alias("all"),
-    )
-    rows = banded.join(buckets, ["band", "key"]).select(
-        "id", "band", "key", "probes", "all", (F.col("component") != F.col("main")).alias("out")
-    )
-    block = lambda n: F.pmod(F.xxhash64("id"), n)
-    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    probing = rows.filter("out").select(
-        "id", "band", "key", F.lit(True).alias("probe"), block("probes").alias("i"),
-        upto(F.col("all")).alias("j"),
-    )
-    probed = rows.select(
-        "id", "band", "key", F.lit(False).alias("probe"),
-        upto(F.col("probes")).alias("i"), block("all").alias("j"),
-    )
-    rows = probing.union(probed).join(grouped, "id")
-    place = ["band", "key", "i", "j"]
-    rows = rows.repartition(*place).sortWithinPartitions(*place)
-    schema = T.StructType([T.StructField(c, grouped.schema["id"].dataType) for c in "ab"])
-    found = rows.mapInPandas(_bucket_pairs(percent), schema)
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
