@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape of a Date string: yyyy-MM-ddTHH:mm:ss, an optional fraction of 1 to 9
 # digits, then Z.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

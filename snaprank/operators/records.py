@@ -41,12 +41,13 @@ REQUIRED_MEMBERS = [m for m, _ in STRING_FIELDS] + [m for m, _ in FIGURES] + ["D
 
 # Strict JSON: no single quotes and no NaN/Infinity literals.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE_DDL = "payload STRING, _corrupt STRING"
+# A value is read as the only element of an array, so that text after the object is an error.
+_ENVELOPE_DDL = "ARRAY<STRUCT<payload: STRING>>"
 # Every member is read as text, so quoted numbers, decimals and nulls can be told apart.
 _PAYLOAD_DDL = ", ".join(f"`{m}` STRING" for m in REQUIRED_MEMBERS)
 
 # Text of a number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -68,7 +69,9 @@ def figure_value(text: Column) -> Column:
 
     The result is a long, so values beyond 32 bits are still visible to the range check.
     """
-    exact = text.try_cast("decimal(38,18)").try_cast("bigint")
+    # The decimal cast rounds, so digits beyond its scale are cut first.
+    short = F.regexp_replace(text, r"(\.\d{18})\d+", "$1")
+    exact = short.try_cast("decimal(38,18)").try_cast("bigint")
     return F.when(text.rlike(NUMBER_PATTERN), exact)
 
 
@@ -152,16 +155,19 @@ def decode_records(
     if keep_value:
         passthrough.append(F.col("value"))
     passthrough += [F.col(c) for c in extra]
-    opts = dict(_JSON_OPTIONS, columnNameOfCorruptRecord="_corrupt")
     env = records.select(
         *passthrough,
         F.col("value").isNull().alias("_is_null"),
-        F.from_json("value", _ENVELOPE_DDL, opts).alias("_env"),
+        F.from_json(F.concat(F.lit("["), "value", F.lit("]")), _ENVELOPE_DDL, _JSON_OPTIONS).alias(
+            "_env"
+        ),
     )
     envelope = env.select(
         *[c for c in env.columns if c != "_env"],
-        (F.col("_env").isNull() | F.col("_env._corrupt").isNotNull()).alias("_bad_json"),
-        F.col("_env.payload").alias("_payload"),
+        F.coalesce((F.size("_env") != 1) | F.get("_env", F.lit(0)).isNull(), F.lit(True)).alias(
+            "_bad_json"
+        ),
+        F.get("_env", F.lit(0))["payload"].alias("_payload"),
     )
     return check_payload(
         envelope, "_payload", [("_is_null", "null_value"), ("_bad_json", "bad_json")]

@@ -48,8 +48,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The path on the file system that its scheme names, and that file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, on whatever file system the cluster uses."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    path, files = _file_system(spark, path)
+    return files.exists(path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder, on whatever file system the cluster uses."""
+    path, files = _file_system(spark, path)
+    return files.exists(path) and files.getFileStatus(path).isDirectory()

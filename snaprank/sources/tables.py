@@ -7,11 +7,13 @@ once for both.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaprank.sources.storage import is_folder
+
 FEED_SCHEMA = (
     "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, "
     "timestamp TIMESTAMP, timestamp_type INT"
@@ -46,30 +48,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def spread_over_cores(df: DataFrame, by: list[str]) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A landed table of one large file (one row group) is read by one task, and decoding
-    every record would then run on one core. Rows are spread by hashing the record key,
-    which also groups copies of a record for a later removal of copies. Large inputs made
-    of many files already give enough tasks and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *by)
-    return df
+def _spread(df: DataFrame, by: list[str], partitions: int | None) -> DataFrame:
+    return df.repartition(partitions, *by) if partitions else df
 
 
-def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed topic, spread so that decoding uses every core."""
-    return spread_over_cores(
-        read_table(spark, base_dir, "feed_records"), ["topic", "partition", "offset"]
-    )
+def read_feed(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """The landed topic. Give `partitions` to spread the rows of few large files over so many
+    tasks before they are decoded; that shuffles every raw value."""
+    feed = read_table(spark, base_dir, "feed_records")
+    return _spread(feed, ["topic", "partition", "offset"], partitions)
 
 
-def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed summary responses, spread so that parsing uses every core."""
-    return spread_over_cores(read_table(spark, base_dir, "summary_pages"), ["fetch_id"])
+def read_pages(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """The landed summary responses, spread over `partitions` tasks if given."""
+    return _spread(read_table(spark, base_dir, "summary_pages"), ["fetch_id"], partitions)
 
 
 def read_stream(
@@ -84,8 +76,8 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if path.endswith(".parquet") and not is_folder(spark, path):
+        folder, name = posixpath.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -10,8 +10,8 @@ import re
 MEMBERS = ["Country", "CountryCode", "Slug", "NewConfirmed", "TotalConfirmed", "NewDeaths",
            "TotalDeaths", "NewRecovered", "TotalRecovered", "Date"]
 FIGURES = MEMBERS[3:9]
-NUMBER = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
-DATE = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$")
+NUMBER = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\Z")
+DATE = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\Z")
 
 
 def _reject_constant(name):

@@ -16,7 +16,7 @@ def test_filters_on_decoded_rows_do_not_copy_the_json_parse(spark, data_root):
     feed = read_feed(spark, f"{data_root}/sf0.001")
     valid_day = decode_records(feed).filter(F.col("error").isNull() & (F.col("day") == F.lit("2020-06-01")))
     plan = _physical(valid_day)
-    assert plan.count("from_json(StructField(payload") == 1
+    assert plan.count("StructField(payload") == 1
     assert plan.count("from_json(StructField(Country") == 1
 
 
