@@ -7,8 +7,9 @@ is total, so every row has its own place.
 
 A target's position is the place of its first row in that order, or 0 if it is absent. It is
 computed without sorting: the target's best order key per group is found by an aggregate,
-joined back to the group's rows, and the rows ahead of it are counted. Both steps aggregate
-partially before they shuffle, so a very large group is never held by one task. Full
+joined back to the group's rows, and the rows ahead of it are counted. The rows of a group are
+joined in several parts, and both aggregates run partially before they shuffle, so a very large
+group is never held by one task. Full
 orderings (a leaderboard, every area's place) do need a per-group window.
 """
 
@@ -23,6 +24,10 @@ from snaprank.settings import METRICS
 from snaprank.sources.storage import materialize
 
 
+#: A group's rows are joined to its target in this many parts.
+PARTS = 16
+
+
 def order_key(k: int, metrics: Sequence[str] = METRICS, tiebreak: Sequence[Column] | None = None) -> Column:
     """Ascending sort key of metric index k (0-based): struct(-mk, ..., -m1, tiebreak...).
 
@@ -38,6 +43,18 @@ def order_key(k: int, metrics: Sequence[str] = METRICS, tiebreak: Sequence[Colum
     return F.struct(*fields)
 
 
+def with_best(keyed: DataFrame, best: DataFrame, group_cols: Sequence[str], how: str) -> DataFrame:
+    """Join the one row of `best` per group to the group's rows, which hold an order key `_o0`.
+
+    Rows are spread over PARTS parts of their group, each with its own copy of the best row. The
+    result is not partitioned by group, so a following aggregate per group runs partially where
+    the rows are before it shuffles.
+    """
+    part = F.pmod(F.xxhash64("_o0"), F.lit(PARTS)).cast("int")
+    copies = best.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return keyed.withColumn("_part", part).join(copies, [*group_cols, "_part"], how).drop("_part")
+
+
 def target_positions(
     rows: DataFrame,
     group_cols: Sequence[str],
@@ -66,7 +83,7 @@ def target_positions(
         .groupBy(*group_cols)
         .agg(*[F.min(f"_o{k}").alias(f"_b{k}") for k in range(len(metrics))])
     )
-    joined = keyed.join(best, group_cols, "left")
+    joined = with_best(keyed, best, group_cols, "left")
     ahead = [
         F.count(F.when(F.col(f"_o{k}") < F.col(f"_b{k}"), 1)).alias(f"_ahead{k}")
         for k in range(len(metrics))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from snaprank.functions.instants import utc_day
 from snaprank.functions.report import report_sentence
 from snaprank.operators.ranking import target_positions
-from snaprank.operators.records import check_payload
+from snaprank.operators.records import STRING_FIELDS, check_payload
 from snaprank.plans.common import snapshot_table
-from snaprank.settings import DEFAULT_SETTINGS, METRICS, RankingSettings
+from snaprank.settings import DEFAULT_SETTINGS, FIGURES, METRICS, RankingSettings
+from snaprank.sources.storage import materialize
 from snaprank.sources.tables import read_pages
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -70,6 +71,12 @@ def parsed_fetches(pages: DataFrame) -> DataFrame:
     return fetches.select(F.inline(F.array(record)))
 
 
+def failed_fetches(pages: DataFrame) -> DataFrame:
+    """The fetches that give no list of areas, with their status and the reason."""
+    failed = parsed_fetches(pages).filter(F.col("failure").isNotNull())
+    return failed.select("fetch_id", "fetched_at", "http_status", "failure")
+
+
 def split_pages(pages: DataFrame) -> DataFrame:
     """One typed row per listed area of every usable fetch, in list order (position 1..n).
     Entries failing the record checks give no row; extra members are ignored."""
@@ -82,8 +89,33 @@ def split_pages(pages: DataFrame) -> DataFrame:
 
 
 def summary_page_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every usable summary response split into one typed row per listed area, in list order."""
-    return split_pages(read_pages(spark, base_dir))
+    """Every usable summary response split into one typed row per listed area, in list order.
+    The other fetches are written to a table of their own, with status and reason."""
+    pages = read_pages(spark, base_dir)
+    materialize(failed_fetches(pages), "failed_fetches")
+    return split_pages(pages)
+
+
+def missing_records(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Area figures of summary responses whose area code and Date no snapshot row has, from the
+    latest response that lists them, with a topic record of them as `value`."""
+    listed = split_pages(pages).filter(
+        ~F.col("country_code").isin(DEFAULT_SETTINGS.sentinel_code, "")
+    )
+    pair = ["country_code", "date"]
+    columns = ["country", "slug", *METRICS, "fetch_id"]
+    latest = F.max(F.struct("fetched_at", "fetch_id", "position", *columns[:-1])).alias("_entry")
+    missing = listed.groupBy(*pair).agg(latest).join(snapshots.select(*pair).distinct(), pair, "left_anti")
+    missing = missing.select(*pair, *[F.col("_entry").getField(c).alias(c) for c in columns])
+    members = [*STRING_FIELDS, *FIGURES, ("Date", "date")]
+    payload = F.struct(*[F.col(column).alias(member) for member, column in members])
+    return missing.withColumn("value", F.to_json(F.struct(payload.alias("payload"))))
+
+
+def backfill_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area figures that the summary responses hold but the topic never carried, as records."""
+    snapshots = snapshot_table(spark, base_dir, written=False, distinct=False)
+    return missing_records(read_pages(spark, base_dir), snapshots)
 
 
 def page_fetch_failures(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaprank.functions.instants import utc_day
@@ -18,7 +18,8 @@ from snaprank.operators.records import RECORD_KEY, decode_records, valid_snapsho
 from snaprank.operators.ranking import target_positions
 from snaprank.operators.sessions import cut_sessions, first_in_arrival
 from snaprank.settings import DEFAULT_SETTINGS, RankingSettings
-from snaprank.plans.common import sessioned_table, sessions_of
+from snaprank.operators.sequences import with_previous
+from snaprank.plans.common import sessioned_table, sessions_of, snapshot_table
 from snaprank.sources.storage import materialize, work_dir
 from snaprank.sources.tables import read_feed, read_table
 
@@ -227,3 +228,57 @@ def ranking_report_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
         "day", F.substring("key", 1, 10).cast("date")
     )
     return rows.join(run_days, "day").select("run_id", "key", "session_start", "value")
+
+
+def changed_reports(reports: DataFrame) -> DataFrame:
+    """The first report of each key, and each later one that differs from the one before it."""
+    timed = reports.select("key", "session_start", "value", F.unix_micros("session_start").alias("_t"))
+    week = F.floor(F.col("_t") / F.lit(7 * 86_400_000_000))
+    compared = with_previous(timed, ["key"], "_t", week, ["value"])
+    changed = F.col("prev_value").isNull() | (F.col("value") != F.col("prev_value"))
+    return compared.filter(changed).select("key", "session_start", "value")
+
+
+def report_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reports worth posting: the first of each Date, then only those that say something new."""
+    return changed_reports(ranking_report_all_days(spark, base_dir))
+
+
+def release_delays(
+    reports: DataFrame, snapshots: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """When each report could be published: at the first record, of any key, that is at least the
+    gap and the grace newer than its session's last row.
+
+    Due moments and record times are ordered together within hours. A moment with no later record
+    in its hour takes the first record of the next hour that has one; there is one row per hour.
+    """
+    due = F.unix_micros("session_last") + F.lit((settings.gap_ms + settings.grace_ms) * 1000)
+    reports = reports.select("key", "session_start", "session_last", due.alias("at"))
+    beat = F.max(F.col("country_code") == settings.sentinel_code).alias("beat")
+    records = snapshots.groupBy(F.unix_micros("record_ts").alias("at")).agg(beat)
+    records = records.select("at", F.struct("at", "beat").alias("record"))
+    hour = F.floor(F.col("at") / F.lit(3_600_000_000))
+    both = reports.unionByName(records, allowMissingColumns=True).withColumn("hour", hour)
+    both = materialize(both, "release_times")
+    # From the latest down, records before the moments that equal them.
+    later = Window.partitionBy("hour").orderBy(F.desc("at"), F.col("record").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    hours = both.groupBy("hour").agg(F.min("record").alias("first"))
+    after = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("hour", F.min("first").over(after).alias("next"))
+    released = both.withColumn("later", F.min("record").over(later)).filter("key is not null")
+    released = released.join(hours, "hour").withColumn("by", F.coalesce("later", "next"))
+    return released.select(
+        "key", "session_start", "session_last", F.timestamp_micros("by.at").alias("released_at"),
+        F.floor((F.col("by.at") - F.col("at")) / 1000).alias("wait_ms"),
+        F.col("by.beat").alias("by_heartbeat"),
+    )
+
+
+def report_release_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each report had to wait for a later record, and whether a heartbeat released it."""
+    snapshots = snapshot_table(spark, base_dir, distinct=False)
+    reports = session_rankings(sessions_of(snapshots)).filter(~F.col("led_by_sentinel"))
+    return release_delays(reports, snapshots)

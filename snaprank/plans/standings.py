@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaprank.operators.ranking import metric_places, order_key
+from snaprank.operators.ranking import metric_places, order_key, with_best
 from snaprank.operators.sessions import session_summary
 from snaprank.plans.common import sessioned_table
 from snaprank.plans.reports import RANK_COLUMNS, session_rankings
@@ -123,7 +123,7 @@ def target_details(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SET
         .groupBy(*SESSION)
         .agg(*[F.min(f"_o{k}").alias(f"_b{k}") for k in range(len(metrics))])
     )
-    joined = keyed.join(best, SESSION)
+    joined = with_best(keyed, best, SESSION, "inner")
     n = len(metrics)
     counted = joined.groupBy(*SESSION).agg(
         *[F.first(-F.col(f"_b{k}.m0")).alias(f"_tv{k}") for k in range(n)],

@@ -33,3 +33,17 @@ def test_target_filter_reaches_the_scan(spark, data_root, tmp_path):
     sessions_of(snaps, written=False).write.parquet(str(tmp_path / "s"))
     plan = _physical(session_rankings(spark.read.parquet(str(tmp_path / "s"))))
     assert "EqualTo(country,Brazil)" in plan
+
+
+def test_rows_of_a_large_session_are_counted_in_parts(spark, data_root, tmp_path):
+    feed = read_feed(spark, f"{data_root}/sf0.001")
+    snaps = decode_records(feed).filter(F.col("error").isNull()).drop("error")
+    sessions_of(snaps, written=False).write.parquet(str(tmp_path / "s"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _physical(session_rankings(spark.read.parquet(str(tmp_path / "s"))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # From the last step down: counts are merged after a shuffle, and made before it.
+    above_join = plan[: plan.index("SortMergeJoin")]
+    assert "partial_count" in above_join[above_join.index("Exchange") :]
