@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint")
+    parser.add_argument("--rejects", help="folder for the invalid records of a stream")
     parser.add_argument("--strict", action="store_true", help="stop on the first invalid record")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("snaprank").getOrCreate()
@@ -38,8 +39,11 @@ def main(argv: list[str] | None = None) -> dict:
     else:
         if not args.checkpoint:
             parser.error("stream needs --checkpoint")
+        if args.strict:
+            parser.error("--strict is for reports; a stream sets invalid records aside in --rejects")
         run = run_report_stream(
-            spark, args.input, args.output, args.checkpoint, args.as_of, all_days=args.as_of is None
+            spark, args.input, args.output, args.checkpoint, args.as_of, all_days=args.as_of is None,
+            rejects_dir=args.rejects,
         )
         counts = {"late_dropped": late_rows_dropped(run)}
     print(json.dumps(counts))
