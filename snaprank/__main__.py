@@ -7,7 +7,9 @@
 `report` reads `<input>/feed_records.parquet` and writes `<output>/report` and
 `<output>/rejects`; `stream` processes what `--input` holds now, writes to `--output` and
 stops, resuming from `--checkpoint` on the next call. Without --as-of the day filter is
-off (all Date keys).
+off (all Date keys); with --live, the day moves on with the records. With --every the stream
+keeps running, with a micro-batch at that interval, and prints the row counts after each one.
+With --servers, --input and --output name topics.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ import json
 from pyspark.sql import SparkSession
 
 from snaprank.plans.reports import ALL_DAYS_COLUMNS, as_of_day, run_report
-from snaprank.streaming.reports import late_rows_dropped, run_report_stream
+from snaprank.sources.tables import from_kafka, kafka_sink_options, kafka_source_options
+from snaprank.streaming.reports import run_report_stream
 
 
 def main(argv: list[str] | None = None) -> dict:
@@ -29,6 +32,9 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint")
     parser.add_argument("--rejects", help="folder for the invalid records of a stream")
+    parser.add_argument("--live", action="store_true", help="report each day as its records arrive")
+    parser.add_argument("--every", help="keep a stream running, such as '30 seconds'")
+    parser.add_argument("--servers", help="Kafka servers of the topics that a stream reads and writes")
     parser.add_argument("--strict", action="store_true", help="stop on the first invalid record")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("snaprank").getOrCreate()
@@ -41,11 +47,19 @@ def main(argv: list[str] | None = None) -> dict:
             parser.error("stream needs --checkpoint")
         if args.strict:
             parser.error("--strict is for reports; a stream sets invalid records aside in --rejects")
+        source, sink = args.input, args.output
+        if args.servers:
+            topic = spark.readStream.format("kafka").options(**kafka_source_options(args.servers, source))
+            source, sink = from_kafka(topic.load()), kafka_sink_options(args.servers, sink)
         run = run_report_stream(
-            spark, args.input, args.output, args.checkpoint, args.as_of, all_days=args.as_of is None,
+            spark, source, sink, args.checkpoint, args.as_of,
+            all_days=args.as_of is None and not args.live,
+            live=args.live,
             rejects_dir=args.rejects,
+            trigger={"processingTime": args.every} if args.every else None,
+            publish=(lambda totals: print(json.dumps(totals), flush=True)) if args.every else None,
         )
-        counts = {"late_dropped": late_rows_dropped(run)}
+        counts = run.counts
     print(json.dumps(counts))
     return counts
 

@@ -116,10 +116,6 @@ def from_kafka(raw: DataFrame) -> DataFrame:
     )
 
 
-def kafka_sink_options(bootstrap_servers: str, topic: str, checkpoint: str) -> dict[str, str]:
+def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     """Options for writing key/value report records to a Kafka topic."""
-    return {
-        "kafka.bootstrap.servers": bootstrap_servers,
-        "topic": topic,
-        "checkpointLocation": checkpoint,
-    }
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
