@@ -104,6 +104,30 @@ def target_positions(
     )
 
 
+def metric_orders(
+    rows: DataFrame,
+    group_cols: Sequence[str],
+    metrics: Sequence[str] = METRICS,
+    tiebreak: Sequence[Column] | None = None,
+    keep: Sequence[str] = ("country", "country_code"),
+) -> DataFrame:
+    """Every row once per metric: group_cols, the `keep` columns, metric, okey (ascending in the
+    metric's total order) and metric_value (the row's value of that metric, as long)."""
+    per_metric = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("metric"),
+                order_key(k, metrics, tiebreak).alias("okey"),
+                F.col(m).cast("long").alias("metric_value"),
+            )
+            for k, m in enumerate(metrics)
+        ]
+    )
+    return rows.select(*group_cols, *keep, F.explode(per_metric).alias("_m")).select(
+        *group_cols, *keep, "_m.metric", "_m.okey", "_m.metric_value"
+    )
+
+
 def metric_places(
     rows: DataFrame,
     group_cols: Sequence[str],
@@ -124,19 +148,7 @@ def metric_places(
     cannot change between the two readers if a task runs again.
     """
     group_cols = list(group_cols)
-    per_metric = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("metric"),
-                order_key(k, metrics, tiebreak).alias("okey"),
-                F.col(m).cast("long").alias("metric_value"),
-            )
-            for k, m in enumerate(metrics)
-        ]
-    )
-    exploded = rows.select(*group_cols, *keep, F.explode(per_metric).alias("_m")).select(
-        *group_cols, *keep, "_m.metric", "_m.okey", "_m.metric_value"
-    )
+    exploded = metric_orders(rows, group_cols, metrics, tiebreak, keep)
     ordering = [*group_cols, "metric", "okey"]
     numbered = (
         exploded.repartitionByRange(*ordering)

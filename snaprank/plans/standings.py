@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaprank.operators.ranking import metric_places, order_key, with_best
+from snaprank.operators.ranking import metric_orders, metric_places, order_key, with_best
 from snaprank.operators.sessions import session_summary
 from snaprank.plans.common import sessioned_table
 from snaprank.plans.reports import RANK_COLUMNS, session_rankings
@@ -38,9 +38,21 @@ def metric_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return leaderboard(sessioned_table(spark, base_dir))
 
 
+def leading_areas(
+    sessioned: DataFrame, k: int, settings: RankingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The first k places of each kept session on each metric. Every task passes on only its own
+    first k rows of a session and metric, so few rows are shuffled and large sessions do no harm."""
+    orders = metric_orders(kept_session_rows(sessioned, settings), SESSION, settings.metrics)
+    place = F.row_number().over(Window.partitionBy(*SESSION, "metric").orderBy("okey"))
+    return orders.withColumn("place", place).filter(F.col("place") <= k).select(
+        *SESSION, "metric", "place", "country", "country_code", "metric_value"
+    )
+
+
 def top_k_per_metric(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The first k places of each kept session on each metric."""
-    return leaderboard(sessioned_table(spark, base_dir)).filter(F.col("place") <= k)
+    return leading_areas(sessioned_table(spark, base_dir), k)
 
 
 def area_positions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:
