@@ -16,8 +16,6 @@ from snaprank.sources.storage import materialize
 
 #: A line on at least this many sites is boilerplate.
 MIN_SITES = 5
-#: Shorter lines repeat by chance and are left alone.
-MIN_CHARS = 20
 #: Estimates within this share of the threshold are counted exactly; it is over ten standard
 #: errors of a sketch with 2**12 registers.
 NEAR = 0.2
@@ -25,11 +23,11 @@ NEAR = 0.2
 LINE = ["line", "check"]
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Hashes of every line that may be boilerplate, with its place."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Hashes of every line that is not blank, with its place."""
     split = F.posexplode(F.split("text", "\n")).alias("at", "value")
     line = F.trim("value")
-    return docs.select("id", "site", split).filter(F.length(line) >= min_chars).select(
+    return docs.select("id", "site", split).filter(F.col("value").rlike(r"\S")).select(
         "id", "site", "at", F.xxhash64(line).alias("line"), F.hash(line).alias("check")
     )
 
@@ -65,13 +63,13 @@ def without_boilerplate(
     text: str = "text",
     site: str | Column = "source",
     min_sites: int = MIN_SITES,
-    min_chars: int = MIN_CHARS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Texts without lines that recur on at least `min_sites` distinct sites.
 
     One row per row of `docs`: doc_id, text (the remaining lines), n_lines and n_removed. Lines
-    end at line feeds; white space around them is ignored in comparisons. The document with
+    end at line feeds; white space around them is ignored in comparisons, and blank lines stay.
+    Lines of any length count. The document with
     the smallest id keeps a boilerplate line, so that nothing vanishes from the corpus; there,
     it keeps the first copy only. A null text stays null and has 0 lines; a null site counts
     as one site. Rows repeated with their doc_id lose the same lines. Columns named in `keep`
@@ -83,7 +81,7 @@ def without_boilerplate(
         F.coalesce(site.cast("string"), F.lit("")).alias("site"),
         F.struct(F.lit(0), *keep).alias("kept_columns"),
     )
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     known = boilerplate_lines(lines, min_sites)
     found = lines.join(materialize(known, "boilerplate"), LINE)
     kept = found.filter("id = first").groupBy(*LINE).agg(F.min("at").alias("kept"))

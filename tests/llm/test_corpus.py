@@ -66,7 +66,7 @@ def test_boilerplate_is_kept_once(spark, documents):
         for at, line in enumerate((text or "").split("\n")):
             sites[line.strip(" ")].add(site)
             first.setdefault(line.strip(" "), (i, at))
-    drop = lambda i, at, line: len(line) >= 20 and len(sites[line]) >= 4 and first[line] != (i, at)
+    drop = lambda i, at, line: line and len(sites[line]) >= 4 and first[line] != (i, at)
     expected = {
         i: None if text is None else "\n".join(
             line for at, line in enumerate(text.split("\n")) if not drop(i, at, line.strip(" ")))
