@@ -79,6 +79,15 @@ def test_boilerplate_is_kept_once(spark, documents):
     assert without_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_long_lines_need_fewer_sites(spark, documents):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage, near, short = line("p", 51), line("n", 50), line("s", 5)
+    rows = [(f"{passage}\n{near}\n{short}", None, "s1"), (f"{passage}\n{near}\n{short}", None, "s1"),
+            (f"{near}\n{short}", None, "s2"), (f"{near}\n{short}", None, "s3")]
+    got = {r["doc_id"]: r["text"] for r in without_boilerplate(documents(rows)).collect()}
+    assert got == {0: rows[0][0], 1: short, 2: short, 3: short}
+
+
 def tokens_of(word, pieces):
     best = {0: (0.0, 0)}
     for end in range(1, len(word) + 1):
