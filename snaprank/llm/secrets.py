@@ -60,7 +60,11 @@ def random_runs(runs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -
     """Those of the distinct strings in column `value` that are random."""
     value, n = F.col("value"), F.length("value")
     hexadecimal = value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    alphabet = F.when(hexadecimal, 16).when(value.rlike("^[A-Z2-7]+$"), 32).otherwise(64)
+    alphabet = (
+        F.when(hexadecimal, 16).when(value.rlike("^([a-z2-7]+|[A-Z2-7]+)$"), 32)
+        .when(value.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), 36).when(value.rlike("^[A-Za-z0-9]+$"), 62)
+        .otherwise(64)
+    )
     squares = F.aggregate(
         F.array_distinct("chars"), F.lit(0.0),
         lambda total, c: total + F.pow(F.col("n") - F.length(F.replace(value, c)), F.lit(2)),
