@@ -36,13 +36,18 @@ SPLIT = (
 )
 
 
+#: Tokens outside the rank file; where a text contains their names, they stand for themselves.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
+
 @lru_cache(maxsize=1)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file's content. Names of special tokens inside a
-    text are ordinary text."""
+    """The byte-level tokenizer of a rank file's content."""
     pairs = (line.split() for line in ranks.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
+    )
 
 
 def _cut(tokens: int, limit: int) -> list[int]:
@@ -62,7 +67,8 @@ def tokenized_pieces(
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                tokens = np.append(encode(value.as_py() or ""), END_OF_TEXT).astype("<u4")
+                tokens = encode(value.as_py() or "", allowed_special="all")
+                tokens = np.append(tokens, END_OF_TEXT).astype("<u4")
                 starts = _cut(len(tokens), limit)
                 for k, cut in enumerate(np.split(tokens, starts[1:])):
                     row.append(i)

@@ -22,7 +22,6 @@ def test_pieces_give_back_the_tokens_of_every_document(spark, documents):
     docs = documents(texts).selectExpr("*", "1 as piece", "2 as part")
     rows = packed_sequences(docs, RANKS, limit=64, partition_pieces=50, keep_ids=True).collect()
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         assert row["length"] == len(row["ids"]) <= 64
