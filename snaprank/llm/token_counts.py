@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: A word starts with this mark; a longer run without white space is several words.
+#: A word starts with this mark.
 WORD_MARK = "▁".encode()
-WORD_BYTES = 256
+#: Longer words share little with others and are segmented one by one.
+SHARED_BYTES = 256
 BLOCK_BYTES = 8 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,12 +106,38 @@ def word_token_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
     return counts
 
 
+def long_word_tokens(word: bytes, pieces: Pieces) -> int:
+    """As `word_token_counts`, for one word of any length."""
+    text = np.frombuffer(word, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
+    hashes = np.zeros(len(text), dtype=np.uint64)
+    ends, sizes, gains = [], [], []
+    for size in range(1, min(pieces.longest, len(text)) + 1):
+        hashes = hashes[: len(text) - size + 1] * _BASE + text[size - 1 :]
+        maybe = np.flatnonzero(pieces.seen[_top(hashes)])
+        at = np.minimum(np.searchsorted(pieces.hashes, hashes[maybe]), len(pieces.hashes) - 1)
+        known = pieces.hashes[at] == hashes[maybe]
+        gain = pieces.scores[at[known]]
+        start = maybe[known]
+        if size == 1:
+            every = np.full(len(text), pieces.unknown)
+            every[start] = gain
+            start, gain = np.arange(len(text)), every
+        ends.append(start + size)
+        sizes.append(np.full(len(start), size))
+        gains.append(gain)
+    ends, sizes, gains = map(np.concatenate, (ends, sizes, gains))
+    order = np.argsort(ends, kind="stable")
+    score, count = [0.0] + [-np.inf] * len(text), [0] * (len(text) + 1)
+    for end, size, gain in zip(*(x[order].tolist() for x in (ends, sizes, gains)), strict=True):
+        total, tokens = score[end - size] + gain, count[end - size] + 1
+        if total > score[end] or (total == score[end] and tokens < count[end]):
+            score[end], count[end] = total, tokens
+    return count[-1]
+
+
 def split_words(text: str | None) -> list[bytes]:
-    """Words of a text: runs without ASCII white space, cut after WORD_BYTES bytes."""
-    words = (text or "").encode("utf-8", "surrogatepass").split()
-    if not words or max(map(len, words)) <= WORD_BYTES:
-        return words
-    return [w[i : i + WORD_BYTES] for w in words for i in range(0, len(w), WORD_BYTES)]
+    """Words of a text: runs without ASCII white space."""
+    return (text or "").encode("utf-8", "surrogatepass").split()
 
 
 def token_counts(
@@ -127,7 +154,11 @@ def token_counts(
     def count(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         index: dict[bytes, int] = {}
         which = np.array([index.setdefault(w, len(index)) for words in texts for w in words], int)
-        counts = word_token_counts([WORD_MARK + w for w in index], _pieces(model.value))
+        pieces, words = _pieces(model.value), [WORD_MARK + w for w in index]
+        short = np.array([len(w) <= SHARED_BYTES for w in words], dtype=bool)
+        counts = np.zeros(len(words), dtype=np.int64)
+        counts[short] = word_token_counts([w for w in words if len(w) <= SHARED_BYTES], pieces)
+        counts[~short] = [long_word_tokens(w, pieces) for w in words if len(w) > SHARED_BYTES]
         sizes = np.array([len(words) for words in texts])
         text_of = np.repeat(np.arange(len(texts)), sizes)
         return sizes, np.bincount(text_of, counts[which], len(texts)).astype(np.int64)

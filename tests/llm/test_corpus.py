@@ -12,7 +12,7 @@ import corpus_pipeline
 from snaprank.llm.language import identify_languages, language_samples, phrase_bits
 from snaprank.llm.line_dedup import without_boilerplate
 from snaprank.llm.sharding import balanced_shards
-from snaprank.llm.token_counts import WORD_MARK, split_words, token_counts, vocabulary
+from snaprank.llm.token_counts import WORD_MARK, token_counts, vocabulary
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -106,11 +106,11 @@ def test_token_counts_equal_word_by_word_segmentation(spark, documents):
         pieces = vocabulary(file.read())
     rng = random.Random(4)
     texts = ["".join(rng.choices("abehinorst é ", k=60)) for _ in range(25)]
-    texts += [None, "", " ", "The 😀 Straße, 1234!", "ab" * 300]
+    texts += [None, "", " ", "The 😀 Straße, 1234!", "ab" * 300, "数据处理 的" + "数据é" * 200]
     docs = documents(texts).selectExpr("*", "1 as n_words")
     expected = {}
     for i, text in enumerate(texts):
-        words = split_words(text)
+        words = (text or "").encode().split()
         expected[i] = (len(words), sum(tokens_of(WORD_MARK + w, pieces) for w in words))
     got = {r["doc_id"]: tuple(r)[1:] for r in token_counts(docs.union(docs), MODEL).collect()}
     assert got == expected
