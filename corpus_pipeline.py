@@ -24,8 +24,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined."""
+    """Drop documents whose language cannot be determined. Without labels to learn from, these
+    are only the ones without a letter."""
     samples = language_samples(docs.filter(~held_out(F.col("doc_id"))))
+    if not samples:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     languages = identify_languages(docs, samples)
     return _without(docs, languages.filter(F.col("lang_pred") == UNDETERMINED))
 

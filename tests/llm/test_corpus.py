@@ -150,3 +150,9 @@ def test_pipeline_keeps_one_of_each_and_drops_the_rest(spark, tmp_path, document
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_documents_without_labels_are_kept(spark, tmp_path, documents):
+    docs = documents(["some words", "été", "12 -", "", None])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1}
