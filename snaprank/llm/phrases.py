@@ -11,6 +11,7 @@ others through but holds no frequent one back.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -32,12 +33,13 @@ UNKNOWN_LANGUAGE = "und"
 
 #: Bits of the bitmap of frequent phrases; it has the same size for every corpus.
 BITMAP_BITS = 1 << 24
-#: Texts are counted together up to this size; a longer text is counted alone.
-CHUNK_BYTES = 32 << 20
+#: Texts are counted together up to this size, and longer ones in parts that end with a piece.
+CHUNK_BYTES = 6 << 20
 
 #: Punctuation and line ends separate pieces, which no phrase crosses; a tab separates words.
 _SEPARATORS = bytes.maketrans(b".,;:!?\x0a\x0b\x0c\x0d\x09", b"\n" * 10 + b" ")
 _BORDER = b"\n"
+_PIECE_END = re.compile(rb"[.,;:!?\x0a-\x0d]")
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -98,16 +100,24 @@ def _stripes(texts: list[bytes], lang: str, size: int, bitmap: np.ndarray | None
     )
 
 
+def _parts(data: bytes) -> Iterator[bytes]:
+    at = 0
+    while end := _PIECE_END.search(data, at + CHUNK_BYTES):
+        yield data[at : end.end()]
+        at = end.end()
+    yield data[at:]
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     held: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
     for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-        data = text.as_buffer().to_pybytes() if text.is_valid else b""
-        if sizes.get(lang, 0) + len(data) > CHUNK_BYTES and held.get(lang):
-            yield lang, held.pop(lang)
-            sizes[lang] = 0
-        held.setdefault(lang, []).append(data)
-        sizes[lang] = sizes.get(lang, 0) + len(data)
+        for data in _parts(text.as_buffer().to_pybytes() if text.is_valid else b""):
+            if sizes.get(lang, 0) + len(data) > CHUNK_BYTES and held.get(lang):
+                yield lang, held.pop(lang)
+                sizes[lang] = 0
+            held.setdefault(lang, []).append(data)
+            sizes[lang] = sizes.get(lang, 0) + len(data)
     yield from held.items()
 
 

@@ -60,11 +60,12 @@ def test_phrases_equal_a_full_count(spark, documents):
 
 def test_chunks_hold_every_text_once(monkeypatch):
     monkeypatch.setattr(phrases, "CHUNK_BYTES", 100)
-    texts = ["a" * n for n in (10, 95, 300, 0, 20, 60, 40)]
-    batch = pa.RecordBatch.from_arrays([pa.array(["en", "fr"] * 3 + ["en"]), pa.array(texts)], names=["lang", "text"])
+    texts = ["a" * n for n in (10, 95, 300, 0, 20, 60, 40)] + ["one, two. three " * 50] * 2
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "fr", "en"] * 3), pa.array(texts)], names=["lang", "text"])
     chunks = list(phrases._chunks(batch))
-    assert sorted(len(text) for _, chunk in chunks for text in chunk) == sorted(map(len, texts))
-    assert all(len(chunk) == 1 or sum(map(len, chunk)) <= 100 for _, chunk in chunks) and len(chunks) > 2
+    pieces = lambda texts: sorted(piece for text in texts for piece in re.split("[.,]", text) if piece)
+    assert pieces(text.decode() for _, chunk in chunks for text in chunk) == pieces(texts)
+    assert all(len(chunk) == 1 or sum(map(len, chunk)) <= 100 for _, chunk in chunks) and len(chunks) > 15
 
 
 def test_scores_stay_exact_beyond_64_bits(spark):
