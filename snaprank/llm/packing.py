@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +37,11 @@ SPLIT = (
 )
 
 
+#: A run of white space is one token candidate, but the last character goes with a word after it. The
+#: splitting pattern looks ahead from every place of a run, which very long ones do not survive, so
+#: runs of this length and more are taken out before.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}+")
+
 #: Tokens outside the rank file; where a text contains their names, they stand for themselves.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
@@ -50,6 +56,18 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text with white-space runs of any length."""
+    parts, at = [], 0
+    for run in LONG_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        parts.append(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    parts.append(encoding.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts)
+
+
 def _cut(tokens: int, limit: int) -> list[int]:
     """Start of each piece; only the first may be shorter than the limit."""
     return [0, *range(tokens % limit or limit, tokens, limit)]
@@ -63,11 +81,11 @@ def tokenized_pieces(
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_to_numpy
+        tokenizer = encoding(ranks.value)
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, value in enumerate(batch.column(1)):
-                tokens = encode(value.as_py() or "", allowed_special="all")
+                tokens = token_ids(tokenizer, value.as_py() or "")
                 tokens = np.append(tokens, END_OF_TEXT).astype("<u4")
                 starts = _cut(len(tokens), limit)
                 for k, cut in enumerate(np.split(tokens, starts[1:])):

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from snaprank.llm.packing import best_fit, fewest_sequences, packed_sequences
+from snaprank.llm.packing import best_fit, encoding, fewest_sequences, packed_sequences, token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -46,6 +46,15 @@ def test_pieces_give_back_the_tokens_of_every_document(spark, documents):
     assert packed_sequences(docs.limit(0), RANKS).count() == 0
 
 
+def test_white_space_runs_of_any_length():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    with open(RANKS, "rb") as file:
+        ranks = encoding(file.read())
+    spaces, mixed = " " * 2_000_000, "\n \t\u3000" * 4000
+    for text in ("a" + spaces + "b", spaces, f"é {mixed}\n1", f"{mixed} ab{mixed}", f"x{mixed}\x1f", f"{mixed}<|endoftext|> {mixed}."):
+        assert token_ids(ranks, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(1)
     for _ in range(300):
