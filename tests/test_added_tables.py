@@ -111,7 +111,8 @@ def test_whole_records_in_other_wrappings_are_recovered(spark):
     whole = envelope(*BR)
     bare, other = (json.dumps(json.loads(envelope(*a))["payload"]) for a in (BR, BA))
     values = [whole, bare, f" [{bare}, {other}, {whole}, 7, null]", f"{bare} x", f"[{bare}] x", bare[:-1],
-              f"[{bare}", f"{bare},{other}", "[]", "{}", None, '"text"', f"[{bare}],[{other}]"]
+              f"[{bare}", f"{bare},{other}", "[]", "{}", None, '"text"', f"[{bare}],[{other}]",
+              f"[{bare}]] zz", f"[{bare}],['x']] zz", json.dumps([bare]), json.dumps([{"payload": bare}])]
     got = records.recovered_snapshots(feed(spark, [(v, i) for i, v in enumerate(values)]))
     assert sorted((r.offset, r.position, r.country_code, r.date) for r in got.collect()) == [
         (1, 1, "BR", DATE), (2, 1, "BR", DATE), (2, 2, "BA", DATE), (2, 3, "BR", DATE)]
