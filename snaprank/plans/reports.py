@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snaprank.functions.instants import utc_day
 from snaprank.functions.report import report_sentence
+from snaprank.operators.heartbeats import quiet_heartbeats
 from snaprank.operators.records import RECORD_KEY, decode_records, valid_snapshots
 from snaprank.operators.ranking import target_positions
 from snaprank.operators.sessions import cut_sessions, first_in_arrival
@@ -282,3 +283,8 @@ def report_release_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshots = snapshot_table(spark, base_dir, distinct=False)
     reports = session_rankings(sessions_of(snapshots)).filter(~F.col("led_by_sentinel"))
     return release_delays(reports, snapshots)
+
+
+def automatic_heartbeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The heartbeats that the topic needed to release its last reports wherever it went quiet."""
+    return quiet_heartbeats(snapshot_table(spark, base_dir, distinct=False))

@@ -7,6 +7,7 @@ once for both.
 
 from __future__ import annotations
 
+import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,12 +94,34 @@ def stream_source(
     return read_stream(spark, source, schema, max_files_per_trigger)
 
 
-def kafka_source_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
-    """Options for `spark.readStream.format("kafka")` that read a topic from the start."""
+def offsets_behind(feed: DataFrame) -> dict[str, dict[str, int]]:
+    """The first offset behind landed records, per topic and partition."""
+    ends = feed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next")).collect()
+    offsets: dict[str, dict[str, int]] = {}
+    for row in ends:
+        offsets.setdefault(row.topic, {})[str(row.partition)] = row.next
+    return offsets
+
+
+def from_offsets(records: DataFrame, offsets: dict[str, dict[str, int]]) -> DataFrame:
+    """The records from the given offsets on, and all of partitions that are not named."""
+    named = [(f"{topic}/{part}", at) for topic, parts in offsets.items() for part, at in parts.items()]
+    if not named:
+        return records
+    start = F.create_map(*[F.lit(value) for pair in named for value in pair])
+    start = F.try_element_at(start, F.concat_ws("/", "topic", "partition"))
+    return records.filter(start.isNull() | (F.col("offset") >= start))
+
+
+def kafka_source_options(
+    bootstrap_servers: str, topic: str, offsets: dict[str, dict[str, int]] | None = None
+) -> dict[str, str]:
+    """Options for `spark.readStream.format("kafka")` that read a topic from the start, or from the
+    given offsets of all its partitions (see `offsets_behind`)."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
-        "startingOffsets": "earliest",
+        "startingOffsets": json.dumps(offsets) if offsets else "earliest",
         "failOnDataLoss": "true",
     }
 
