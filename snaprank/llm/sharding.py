@@ -95,7 +95,9 @@ def balanced_shards(
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents in 40 shards with equal numbers of rows and equal texts side by side."""
+    """All documents in 40 shards with equal numbers of rows and equal texts side by side.
+
+    A repeated row comes out once. Of different texts under one doc_id, the shortest counts."""
     text = F.coalesce("text", F.lit(""))
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select(
         "doc_id",
@@ -103,6 +105,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("hub"),
     )
+    docs = docs.groupBy("doc_id").agg(F.min(F.struct("size", "text_crc32", "hub")).alias("doc"))
+    docs = docs.select("doc_id", "doc.*")
     docs = materialize(docs, "document_sizes")
     shards = balanced_shards(docs.select("doc_id"), docs.select("doc_id", "hub"))
     return docs.join(shards, docs["doc_id"] == shards["id"]).select(

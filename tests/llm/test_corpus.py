@@ -6,12 +6,13 @@ All texts are made up for the test.
 import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import corpus_pipeline
 from snaprank.llm.language import identify_languages, language_samples, phrase_bits
 from snaprank.llm.line_dedup import without_boilerplate
-from snaprank.llm.sharding import balanced_shards
+from snaprank.llm.sharding import balanced_shards, document_shards
 from snaprank.llm.token_counts import WORD_MARK, token_counts, vocabulary
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -58,18 +59,18 @@ def test_held_out_languages(spark, documents):
 def test_boilerplate_is_kept_once(spark, documents):
     rng = random.Random(3)
     lines = [f"a line of some length {i}" for i in range(30)] + ["short", "", "  "]
-    rows = [("\n".join(rng.choices(lines, [1 / (i + 1) for i in range(33)], k=rng.randrange(9))),
+    rows = [(rng.choice(["\n", "\r\n", "\t\n"]).join(rng.choices(lines, [1 / (i + 1) for i in range(33)], k=rng.randrange(9))),
              None, rng.choice(["s1", "s2", "s3", "s4", None])) for _ in range(60)]
     rows += [(None, None, "s1"), (rows[0][0] + "\n" + rows[0][0], None, "s9")]
     sites, first = defaultdict(set), {}
     for i, (text, _, site) in enumerate(rows):
         for at, line in enumerate((text or "").split("\n")):
-            sites[line.strip(" ")].add(site)
-            first.setdefault(line.strip(" "), (i, at))
+            sites[line.strip()].add(site)
+            first.setdefault(line.strip(), (i, at))
     drop = lambda i, at, line: line and len(sites[line]) >= 4 and first[line] != (i, at)
     expected = {
         i: None if text is None else "\n".join(
-            line for at, line in enumerate(text.split("\n")) if not drop(i, at, line.strip(" ")))
+            line for at, line in enumerate(text.split("\n")) if not drop(i, at, line.strip()))
         for i, (text, _, _) in enumerate(rows)
     }
     docs = documents(rows).selectExpr("*", "1 as id", "2 as removed")
@@ -133,6 +134,21 @@ def test_linked_documents_meet_in_even_shards(spark):
     assert balanced_shards(frame.limit(0).select("id"), frame.limit(0)).count() == 0
 
 
+def test_repeated_documents_are_dealt_once(spark, tmp_path, documents):
+    texts = [f"text {i // 3} é" for i in range(200)] + [None, ""]
+    docs = documents(texts)
+    docs.union(docs.limit(30)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_shards(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == [
+        (i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)
+    ]
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r["shard"]].append(r["slot"])
+    assert sorted(slots) == list(range(40)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert {len(s) for s in slots.values()} <= {5, 6}
+
+
 def test_pipeline_keeps_one_of_each_and_drops_the_rest(spark, tmp_path, documents):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("aeiourstln", k=6))
