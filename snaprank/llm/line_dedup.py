@@ -23,6 +23,9 @@ PASSAGE_WORDS = 51
 #: errors of a sketch with 2**12 registers.
 NEAR = 0.2
 
+#: White space that does not count at the ends of a line, such as the first half of a CR LF.
+BLANKS = " \t\r\v\f"
+
 LINE = ["line", "check"]
 
 
@@ -30,7 +33,7 @@ def _lines(docs: DataFrame, min_sites: int) -> DataFrame:
     """Hashes of every line that is not blank, with its place and the number of sites that make
     it boilerplate. For a passage, each document is a site."""
     split = F.posexplode(F.split("text", "\n")).alias("at", "value")
-    line = F.trim("value")
+    line = F.btrim("value", F.lit(BLANKS))
     words = F.size(F.split(line, r"\s+"))
     fewer = F.floor(words * max(min_sites - 2, 0) / PASSAGE_WORDS)
     needed = F.greatest(F.lit(min(min_sites, 2)), min_sites - fewer)
@@ -81,9 +84,8 @@ def without_boilerplate(
 
     One row per row of `docs`: doc_id, text (the remaining lines), n_lines and n_removed. Lines
     end at line feeds; white space around them is ignored in comparisons, and blank lines stay.
-    The document with
-    the smallest id keeps a boilerplate line, so that nothing vanishes from the corpus; there,
-    it keeps the first copy only. A null text stays null and has 0 lines; a null site counts
+    The document with the smallest id keeps a boilerplate line, so that nothing vanishes from the
+    corpus; there, it keeps the first copy only. A null text stays null and has 0 lines; a null site counts
     as one site. Rows repeated with their doc_id lose the same lines. Columns named in `keep`
     follow unchanged, in front of the counts; others are not read.
     """
