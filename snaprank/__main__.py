@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--live", action="store_true", help="report each day as its records arrive")
     parser.add_argument("--every", help="keep a stream running, such as '30 seconds'")
     parser.add_argument("--servers", help="Kafka servers of the topics that a stream reads and writes")
-    parser.add_argument("--strict", action="store_true", help="stop on the first invalid record")
+    parser.add_argument("--strict", action="store_true", help="stop at the first invalid record instead of setting it aside")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("snaprank").getOrCreate()
     if args.mode == "report":
@@ -45,8 +45,6 @@ def main(argv: list[str] | None = None) -> dict:
     else:
         if not args.checkpoint:
             parser.error("stream needs --checkpoint")
-        if args.strict:
-            parser.error("--strict is for reports; a stream sets invalid records aside in --rejects")
         source, sink = args.input, args.output
         if args.servers:
             topic = spark.readStream.format("kafka").options(**kafka_source_options(args.servers, source))
@@ -58,6 +56,7 @@ def main(argv: list[str] | None = None) -> dict:
             rejects_dir=args.rejects,
             trigger={"processingTime": args.every} if args.every else None,
             publish=(lambda totals: print(json.dumps(totals), flush=True)) if args.every else None,
+            strict=args.strict,
         )
         counts = run.counts
     print(json.dumps(counts))
