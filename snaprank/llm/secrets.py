@@ -3,8 +3,10 @@
 Long runs of encoding characters are tested for randomness. A run counts as random if a
 chi-squared test does not tell its characters from a uniform draw of its alphabet, its serial
 correlation is that of independent draws, and it is unlikely as ordinary text: too few repeated
-letters and too many changes between upper case, lower case and digits. The last is a p-value,
-and the share of false discoveries is controlled over all distinct runs of similar length.
+letters and too many changes between upper case, lower case and digits or, in a run of one letter
+case, too few of the letters that are common in most languages. The last is a p-value, and the
+share of false discoveries is controlled over all distinct runs of similar length. Digits alone
+are never unlikely: nothing sets a random number apart from any other.
 """
 
 from __future__ import annotations
@@ -25,9 +27,14 @@ FALSE_DISCOVERIES = 0.01
 #: Chance that two letters of ordinary text are equal, and three; chance that its next
 #: character is of another class.
 PAIR, TRIPLE, CHANGE = 0.065, 0.0055, 0.1
+#: Letters that make up this share of ordinary text in most languages of Latin script.
+COMMON_LETTERS, COMMON = "etaoinshr", 0.65
 #: Standard deviations that a random run may be off in the uniformity and correlation tests.
 TOLERANCE = 4.0
 
+#: Matches are added up in blocks of this many, so that the cost grows in line with their number.
+BLOCK = 256
+
 
 def _spans(text: Column, pattern: str, kind: int) -> Column:
     """Every match, leftmost first: structs of start, kind, end (code points) and value."""
@@ -45,8 +52,19 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
         )
         return F.struct(end.alias("upto"), F.array_append(done["spans"], span).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("upto"), empty.alias("spans"))
-    found = F.aggregate(pairs, first, add, lambda done: done["spans"])
+    def add_block(pairs: Column, blocks: Column, at: Column) -> Column:
+        first = F.struct(F.element_at(blocks, -1)["upto"].alias("upto"), empty.alias("spans"))
+        return F.array_append(blocks, F.aggregate(F.slice(pairs, at, F.lit(BLOCK)), first, add))
+
+    def located(pairs: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(BLOCK))
+        none = F.array(F.struct(F.lit(0).alias("upto"), empty.alias("spans")))
+        blocks = F.aggregate(begins, none, lambda done, at: add_block(pairs, done, at))
+        return F.flatten(F.transform(blocks, lambda block: block["spans"]))
+
+    # Inside the function the matches are a value; named there directly, they would be searched
+    # for again in each block.
+    found = F.transform(F.array(pairs), located)[0]
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -59,9 +77,12 @@ def _joined(spans: Column, kinds: list[str]) -> Column:
 def random_runs(runs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
     """Those of the distinct strings in column `value` that are random."""
     value, n = F.col("value"), F.length("value")
+    one_case = value.rlike("^([a-z]+|[A-Z]+)$")
     hexadecimal = value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
     alphabet = (
-        F.when(hexadecimal, 16).when(value.rlike("^([a-z2-7]+|[A-Z2-7]+)$"), 32)
+        F.when(value.rlike("^[0-9]+$"), 10).when(hexadecimal, 16)
+        .when(one_case, 26).when(value.rlike("^[A-Za-z]+$"), 52)
+        .when(value.rlike("^([a-z2-7]+|[A-Z2-7]+)$"), 32)
         .when(value.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), 36).when(value.rlike("^[A-Za-z0-9]+$"), 62)
         .otherwise(64)
     )
@@ -76,9 +97,9 @@ def random_runs(runs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -
                           / F.size("codes"))
     tested = (
         runs.select("value").distinct()
-        .filter(value.rlike("[0-9]") & value.rlike("[A-Za-z]"))
         .select("value", n.cast("double").alias("n"), F.split("value", "").alias("chars"),
-                alphabet.alias("k"), F.length(classes).alias("classes"))
+                alphabet.alias("k"), F.length(classes).alias("classes"), one_case.alias("one_case"),
+                F.length(F.regexp_replace(F.lower(value), f"[^{COMMON_LETTERS}]", "")).alias("common"))
         .withColumn("squares", squares)
         .withColumn("codes", F.transform("chars", lambda c: F.ascii(c).cast("double")))
         .withColumn("centred", centred)
@@ -97,7 +118,12 @@ def random_runs(runs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -
     changes = (CHANGE * (size - 1) - (F.col("classes") - 1)) / F.sqrt(
         CHANGE * (1 - CHANGE) * (size - 1)
     )
-    both = F.least((repeats + changes) / F.sqrt(F.lit(2.0)), F.lit(0.0))
+    common = (F.col("common") - COMMON * size) / F.sqrt(COMMON * (1 - COMMON) * size)
+    unlikely = (
+        F.when(k == 10, 0.0).when(F.col("one_case"), common)
+        .otherwise((repeats + changes) / F.sqrt(F.lit(2.0)))
+    )
+    both = F.least(unlikely, F.lit(0.0))
     # exp(-z * z / 2) / 2 is above the tail of the normal distribution. Runs are counted by the
     # power of two below their length and by p-value in steps, so the ranking stays small.
     tested = materialize(tested.select(
@@ -135,8 +161,9 @@ def secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
         _spans(text, RUN, 3).alias("runs"),
     )
     base = F.concat("assign", "access", "hex")
-    apart = lambda run: ~F.exists(
-        "base", lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"])
+    # Access keys and hexadecimal digits are always part of one run, so its value tells.
+    apart = lambda run: ~run["value"].rlike(f"{ACCESS_KEY}|{HEX}") & ~F.exists(
+        "assign", lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"])
     )
     found = found.withColumn("base", base).withColumn("runs", F.filter("runs", apart))
     found = materialize(found, "secret_spans")
