@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: The sample of a language: an excerpt of so many characters from each of so many documents.
+#: The sample of a language: whole texts of so many documents at most, and of so many characters
+#: together. Texts up to SAMPLE_TEXT characters are drawn before longer ones.
 SAMPLE_DOCUMENTS = 150
-SAMPLE_CHARS = 160
+SAMPLE_CHARS = 40_000
+SAMPLE_TEXT = 2_000
 #: Texts are parsed in stretches of this many bytes, all stretches of a block side by side.
-STRETCH = 256
+STRETCH = 1024
 BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 
@@ -39,22 +41,29 @@ def language_samples(
     documents: int = SAMPLE_DOCUMENTS,
     chars: int = SAMPLE_CHARS,
 ) -> dict[str, str]:
-    """A bounded sample of each language's text: excerpts of `chars` characters from a random
-    place in each of `documents` random documents, joined by line breaks. Rows without a label
+    """A bounded sample of each language's text: whole texts of random documents, at most
+    `documents` of them with `chars` characters together, joined by line breaks. A language has
+    at least one text, whatever its length: if all are long, the shortest. Rows without a label
     or a letter are left out."""
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.xxhash64(doc_id, F.lit(1)).alias("draw"),
+        F.length(text).alias("size"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"),
+    )
+    order = [F.greatest("size", F.lit(SAMPLE_TEXT)), "draw", "hash"]
+    by_draw = Window.partitionBy("lang").orderBy(*order)
+    drawn = rows.withColumn("n", F.row_number().over(by_draw)).filter(F.col("n") <= documents)
+    upto = F.sum("size").over(Window.partitionBy("lang").orderBy("n"))
+    drawn = drawn.withColumn("upto", upto).filter((F.col("n") == 1) | (F.col("upto") <= chars))
+    texts = labelled.select(
+        F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), F.col(lang).alias("lang"),
         F.col(text).alias("text"),
     )
-    places = F.greatest(F.length("text") - chars + 1, F.lit(1))
-    excerpt = F.substring("text", F.pmod("draw", places).cast("int") + 1, F.lit(chars))
-    rows = rows.select("lang", "draw", excerpt.alias("excerpt"))
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    rows = rows.withColumn("n", drawn).filter(F.col("n") <= documents)
+    # At most `documents` rows for each language, so they can go to every task.
+    chosen = texts.join(F.broadcast(drawn.select("id", "hash", "lang", "n")), ["id", "hash", "lang"])
     samples: dict[str, list[str]] = {}
-    for row in rows.orderBy("lang", "n").toLocalIterator():
-        samples.setdefault(row["lang"], []).append(row["excerpt"])
-    return {language: "\n".join(excerpts) for language, excerpts in samples.items()}
+    for row in chosen.dropDuplicates(["lang", "n"]).orderBy("lang", "n").toLocalIterator():
+        samples.setdefault(row["lang"], []).append(row["text"])
+    return {language: "\n".join(found) for language, found in samples.items()}
 
 
 def _symbols(text: bytes) -> np.ndarray:
@@ -120,24 +129,40 @@ def _parser(sample: str) -> tuple[np.ndarray, np.ndarray, int, float]:
     return table.ravel(), code, width - 1, float(np.log2(len(symbols)))
 
 
-def phrase_bits(texts: list[bytes], sample: str) -> np.ndarray:
-    """Bits needed to describe each text by phrases of the sample."""
+def phrase_bits(texts: list[bytes], sample: str, stretch: int = STRETCH) -> np.ndarray:
+    """Bits needed to describe each text by phrases of the sample.
+
+    Stretches are first parsed as if a phrase began with each. Then the phrase that is open at
+    the end of one is followed into the next, up to the place from which both parses agree.
+    """
     table, code, end, bits = _parser(sample)
     sizes = np.array([len(t) for t in texts])
-    stretches = -(-sizes // STRETCH)
+    stretches = -(-sizes // stretch)
     symbols = code[_symbols(b"".join(texts))]
     text = np.repeat(np.arange(len(texts)), stretches)
     rank = np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-    start = (np.cumsum(sizes) - sizes)[text] + rank * STRETCH
-    left = np.minimum(sizes[text] - rank * STRETCH, STRETCH)
+    start = (np.cumsum(sizes) - sizes)[text] + rank * stretch
+    left = np.minimum(sizes[text] - rank * stretch, stretch)
     state, phrases = np.zeros(len(text), np.int32), np.zeros(len(text), np.int32)
-    padded = np.append(symbols, np.full(STRETCH, end, dtype=np.uint8))
-    for k in range(int(left.max(initial=0))):
+    padded = np.append(symbols, np.full(stretch, end, dtype=np.uint8))
+    parsed = np.zeros((int(left.max(initial=0)), len(text)), np.int32)
+    for k in range(len(parsed)):
         now = np.where(k < left, padded[start + k], end)
-        entry = table[state + now]
-        phrases += entry & 1
-        state = entry >> 1
-    phrases += state > 0
+        parsed[k] = table[state + now]
+        phrases += parsed[k] & 1
+        state = parsed[k] >> 1
+    for i in np.flatnonzero(rank).tolist():
+        begin, follow, change = int(start[i]), int(state[i - 1]), 0
+        for k in range(int(left[i])):
+            entry, before = int(table[follow + int(symbols[begin + k])]), int(parsed[k, i])
+            change += (entry & 1) - (before & 1)
+            follow = entry >> 1
+            if follow == before >> 1:
+                break
+        else:
+            state[i] = follow
+        phrases[i] += change
+    phrases += (state > 0) & (rank == stretches[text] - 1)
     return bits * np.bincount(text, weights=phrases, minlength=len(texts))
 
 

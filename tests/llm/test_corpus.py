@@ -19,7 +19,7 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def phrases(text, sample):
-    """Greedy parse of one stretch: each phrase is the longest run that the sample contains."""
+    """Greedy parse: each phrase is the longest run that the sample contains."""
     low = lambda s: "".join(c.lower() if c.isalpha() else "\0" for c in s)
     text, sample, n = low(text), low(sample), 0
     while text:
@@ -39,6 +39,25 @@ def test_phrases_are_longest_matches():
             assert phrases(text, sample) - 1 <= round(found) <= phrases(text, sample) + 0
 
 
+def test_phrases_cross_the_borders_of_stretches():
+    rng = random.Random(11)
+    draw = lambda n: "".join(rng.choices("abC d", k=n)).encode()
+    sample = draw(300).decode()
+    texts = [draw(rng.randrange(300)) for _ in range(50)] + [b"", b"a" * 3000, sample.encode() * 9]
+    whole = phrase_bits(texts, sample, stretch=4000)
+    for stretch in (1, 7, 64, 1024):
+        assert (phrase_bits(texts, sample, stretch=stretch) == whole).all()
+
+
+def test_samples_are_whole_texts(spark, documents):
+    texts = [f"text {i} " + "word " * (i * 20) for i in range(60)]
+    docs = documents([(t, "aa", None) for t in texts] + [("long " * 20_000, "bb", None), ("l " * 60_000, "bb", None)])
+    samples = language_samples(docs.union(docs), documents=10, chars=9_000)
+    parts = samples["aa"].split("\n")
+    assert 1 < len(parts) <= 10 and set(parts) <= set(texts) and len(samples["aa"]) <= 9_010
+    assert samples["bb"] == "long " * 20_000
+
+
 def test_held_out_languages(spark, documents):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi", "ru"], "bb": ["sch", "ein", "ung", "ge"], "cc": ["é", "ou", "tion", "la"]}
