@@ -4,7 +4,8 @@ Documents are linked through hubs (equal texts, a shared host): all documents of
 neighbours. In each pass a document wants to join the shard that holds most of its strongest
 hub. A shard admits as many hubs as its quota has room for; only the last pass turns nobody
 away. In the end all documents are lined up by shard and hub and cut into runs of equal length,
-which evens out the last differences and splits at most one hub at each cut.
+which evens out the last differences. Where a cut parts a hub, the smaller part changes places with
+documents that have no links.
 """
 
 from __future__ import annotations
@@ -54,6 +55,56 @@ def _moved(placed: DataFrame, links: DataFrame, number: int, room: float) -> Dat
     )
 
 
+def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
+    """`rows` with their `rank` in the given order, from 0. No task sees more than its own range."""
+    lined = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id()
+    lined = lined.select("*", F.shiftright(place, 33).alias("part"), F.expr(
+        "monotonically_increasing_id() & 8589934591").alias("at"))
+    lined = materialize(lined, "lined_up")  # numbered once, so that no rerun deals differently
+    before, starts = 0, []
+    for row in lined.groupBy("part").count().orderBy("part").collect():  # one row per task
+        starts.append((row["part"], before))
+        before += row["count"]
+    starts = rows.sparkSession.createDataFrame(starts, "part long, before long")
+    rank = (F.col("before") + F.col("at")).alias("rank")
+    return lined.join(F.broadcast(starts), "part").select(*rows.columns, rank)
+
+
+def _reunited(places: DataFrame) -> DataFrame:
+    """Bring hubs together that lie in several shards: (id, shard, slot) from (id, hub, shard, slot).
+
+    Members outside the shard that holds most of their hub swap places with unlinked documents
+    there, as far as it has any, so that shards keep their sizes.
+    """
+    parts = places.filter("hub is not null").groupBy("hub", "shard").agg(F.count("id").alias("n"))
+    homes = parts.groupBy("hub").agg(
+        F.max(F.struct("n", "shard"))["shard"].alias("home"), F.count("shard").alias("parts")
+    ).filter("parts > 1")
+    strays = places.join(homes, "hub").filter("shard <> home")
+    strays = _numbered(strays.select("id", "home", "shard", "slot"), ["home", "id"])
+    unlinked = places.filter("hub is null").join(
+        F.broadcast(strays.select(F.col("home").alias("shard")).distinct()), "shard", "left_semi"
+    )
+    unlinked = _numbered(unlinked.select("id", F.col("shard").alias("home"), "slot"), ["home", "id"])
+
+    def within_home(rows: DataFrame) -> DataFrame:
+        first = rows.groupBy("home").agg(F.min("rank").alias("first"))  # one row per shard
+        return rows.join(F.broadcast(first), "home").withColumn("turn", F.expr("rank - first"))
+
+    pairs = within_home(strays).alias("s").join(within_home(unlinked).alias("u"), ["home", "turn"])
+    pairs = pairs.select(
+        F.explode(F.array(
+            F.struct(F.col("s.id"), F.col("home").alias("shard"), F.col("u.slot")),
+            F.struct(F.col("u.id"), F.col("s.shard"), F.col("s.slot")),
+        )).alias("moved")
+    ).select(F.col("moved.id").alias("id"), "moved")
+    return places.join(pairs, "id", "left").select(
+        "id", F.coalesce("moved.shard", "shard").alias("shard"),
+        F.coalesce("moved.slot", "slot").alias("slot"),
+    )
+
+
 def balanced_shards(
     ids: DataFrame, links: DataFrame, shards: int = SHARDS, passes: int = PASSES
 ) -> DataFrame:
@@ -61,7 +112,7 @@ def balanced_shards(
 
     `ids` has one column of unique ids, `links` pairs (id, hub) of any number per document; a
     null hub links nothing. Shards differ by one document at most, and slots count from 0
-    within each. An empty table gives no rows.
+    within each. A document of several hubs counts with the first at the final cut. An empty table gives no rows.
     """
     ids = ids.toDF("id")
     links = links.toDF("id", "hub").filter("hub is not null").distinct()
@@ -76,22 +127,13 @@ def balanced_shards(
         placed = materialize(moved, "placed")
 
     main = links.groupBy("id").agg(F.min("hub").alias("hub"))
-    order = ["shard", "hub", "id"]
-    lined = placed.join(main, "id", "left").repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id()
-    lined = lined.select("id", F.shiftright(place, 33).alias("part"), F.expr(
-        "monotonically_increasing_id() & 8589934591").alias("at"))
-    lined = materialize(lined, "lined_up")  # numbered once, so that no rerun deals differently
-    before, starts = 0, []
-    for row in lined.groupBy("part").count().orderBy("part").collect():  # one row per task
-        starts.append((row["part"], before))
-        before += row["count"]
-    starts = placed.sparkSession.createDataFrame(starts, "part long, before long")
-    rank = F.col("before") + F.col("at")
-    ranked = lined.join(F.broadcast(starts), "part").select("id", rank.alias("rank"))
-    ranked = ranked.withColumn("shard", F.expr(f"rank * {shards} div {max(total, 1)}").cast("int"))
+    lined = _numbered(placed.join(main, "id", "left"), ["shard", "hub", "id"])
+    cut = F.expr(f"rank * {shards} div {max(total, 1)}").cast("int")
     first = F.expr(f"(shard * {max(total, 1)}L + {shards - 1}) div {shards}")
-    return ranked.select("id", "shard", (F.col("rank") - first).alias("slot"))
+    places = lined.withColumn("shard", cut).select(
+        "id", "hub", "shard", (F.col("rank") - first).alias("slot")
+    )
+    return _reunited(materialize(places, "places"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

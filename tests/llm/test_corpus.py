@@ -148,7 +148,8 @@ def test_linked_documents_meet_in_even_shards(spark):
             shards_of[links[row["id"]][1]].add(row["shard"])
     assert sorted(map(len, slots.values())) == [100] * 7
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sum(len(s) > 1 for s in shards_of.values()) <= 6
+    # The hub of 200 needs two shards; every other one fits.
+    assert [hub for hub, s in shards_of.items() if len(s) > 1] == [999]
     assert Counter(r["id"] for r in rows) == Counter(range(700))
     assert balanced_shards(frame.limit(0).select("id"), frame.limit(0)).count() == 0
 
