@@ -55,12 +55,15 @@ def area_name_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def name_variants(snapshots: DataFrame, target: str) -> DataFrame:
     """Spellings of `target` that an exact match misses, with their row counts and span."""
+    # A condition on the grouping column would move below the aggregate and run for every record;
+    # one on an aggregate stays above it.
     per_name = snapshots.groupBy("country").agg(
+        F.min("country").alias("_name"),
         F.count(F.lit(1)).alias("n_rows"),
         F.min("record_ts").alias("first_ts"),
         F.max("record_ts").alias("last_ts"),
     )
-    return per_name.filter(is_variant_of(F.col("country"), target))
+    return per_name.filter(is_variant_of(F.col("_name"), target)).drop("_name")
 
 
 def target_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from snaprank.plans.common import sessioned_table, snapshot_table
 from snaprank.plans.figures import area_rows
 from snaprank.plans.reports import RANK_COLUMNS, session_rankings
+from snaprank.sources.storage import materialize
 
 
 def approx_distinct_areas_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,6 +32,7 @@ def approx_heavy_date_keys(spark: SparkSession, base_dir: str, share: float = 0.
     per_key = snapshot_table(spark, base_dir, written=False).groupBy(F.col("date").alias("key")).agg(
         F.count(F.lit(1)).alias("approx_rows")
     )
+    per_key = materialize(per_key, "date_keys")  # one small row per key, read twice
     total = per_key.agg(F.sum("approx_rows")).first()[0] or 0
     return per_key.filter(F.col("approx_rows") >= F.lit(share * total))
 

@@ -9,6 +9,7 @@ from snaprank.operators.sequences import with_previous
 from snaprank.operators.sessions import session_summary
 from snaprank.plans.common import sessioned_table, snapshot_table
 from snaprank.settings import DEFAULT_SETTINGS, METRICS, RankingSettings
+from snaprank.sources.storage import materialize
 
 
 def session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,6 +59,7 @@ def date_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("session_start").alias("first_ts"),
         F.max("session_last").alias("last_ts"),
     )
+    per_key = materialize(per_key, "date_keys")  # one small row per key, read twice
     total = per_key.agg(F.sum("n_rows")).first()[0] or 0
     return per_key.withColumn(
         "share", F.col("n_rows") / F.lit(float(total)) if total else F.lit(None).cast("double")

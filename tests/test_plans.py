@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from snaprank.operators.records import decode_records
+from snaprank.plans.areas import target_name_variants
 from snaprank.plans.common import sessions_of
 from snaprank.plans.reports import session_rankings
 from snaprank.sources.tables import read_feed
@@ -47,3 +48,9 @@ def test_rows_of_a_large_session_are_counted_in_parts(spark, data_root, tmp_path
     # From the last step down: counts are merged after a shuffle, and made before it.
     above_join = plan[: plan.index("SortMergeJoin")]
     assert "partial_count" in above_join[above_join.index("Exchange") :]
+
+
+def test_names_are_compared_once_for_each_spelling(spark, data_root):
+    plan = _physical(target_name_variants(spark, f"{data_root}/sf0.001"))
+    # From the last step down: names are compared after rows are counted per name.
+    assert "partial_count" in plan[plan.index("ArrowEvalPython") :]
