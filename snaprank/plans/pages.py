@@ -3,6 +3,8 @@ area's figures at once, the same records the topic carries one by one."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,15 +79,18 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
     return failed.select("fetch_id", "fetched_at", "http_status", "failure")
 
 
-def split_pages(pages: DataFrame) -> DataFrame:
+def split_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per listed area of every usable fetch, in list order (position 1..n).
-    Entries failing the record checks give no row; extra members are ignored."""
+    Entries failing the record checks give no row; extra members are ignored. Members of the
+    response named in `keep` (Date, Global) follow as text, as `response_<name>`."""
     usable = parsed_fetches(pages).filter(F.col("failure").isNull())
+    carried = [F.col(f"b.{name}").alias(f"response_{name.lower()}") for name in keep]
     entries = usable.select(
-        "fetch_id", "fetched_at", F.posexplode("b.Countries").alias("_pos", "_entry")
-    ).select("fetch_id", "fetched_at", (F.col("_pos") + 1).alias("position"), "_entry")
+        "fetch_id", "fetched_at", *carried, F.posexplode("b.Countries").alias("_pos", "_entry")
+    ).withColumn("position", F.col("_pos") + 1).drop("_pos")
     typed = check_payload(entries, "_entry")
-    return typed.filter(F.col("error").isNull()).select(*SPLIT_COLUMNS)
+    kept = [f"response_{name.lower()}" for name in keep]
+    return typed.filter(F.col("error").isNull()).select(*SPLIT_COLUMNS, *kept)
 
 
 def summary_page_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,16 +149,14 @@ def page_entry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_global_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Responses whose Global figures differ from the sum of their per-area list."""
-    pages = read_pages(spark, base_dir)
-    sums = split_pages(pages).groupBy("fetch_id").agg(
-        *[F.sum(F.col(m).cast("long")).alias(f"{m}_sum") for m in METRICS]
-    )
-    glob = parsed_fetches(pages).select(
-        "fetch_id", F.from_json("b.Global", _GLOBAL_DDL, _STRICT).alias("g")
+    split = split_pages(read_pages(spark, base_dir), keep=["Global"])
+    sums = split.groupBy("fetch_id").agg(
+        F.min("response_global").alias("response_global"),
+        *[F.sum(F.col(m).cast("long")).alias(f"{m}_sum") for m in METRICS],
     )
+    sums = sums.withColumn("g", F.from_json("response_global", _GLOBAL_DDL, _STRICT))
     names = ("NewConfirmed", "TotalConfirmed", "NewDeaths", "TotalDeaths", "NewRecovered", "TotalRecovered")
-    complete = glob.filter(" AND ".join(f"g.{n} IS NOT NULL" for n in names))
-    joined = complete.join(sums, "fetch_id")
+    complete = sums.filter(" AND ".join(f"g.{n} IS NOT NULL" for n in names))
     per_metric = F.explode(
         F.array(
             *[
@@ -167,7 +170,7 @@ def page_global_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     ).alias("_m")
     return (
-        joined.select("fetch_id", per_metric)
+        complete.select("fetch_id", per_metric)
         .select("fetch_id", "_m.*")
         .filter(F.col("global_value") != F.col("list_sum"))
     )
@@ -195,13 +198,13 @@ def page_vs_feed_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_rankings(pages: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The target's six positions among the areas of each usable response, list position
     playing the part of arrival order; no sessions and no sentinel rule."""
-    split = split_pages(pages)
+    split = materialize(split_pages(pages, keep=["Date"]), "listed_areas")  # read more than once
     ranks = target_positions(
-        split, ["fetch_id"], settings.target, settings.metrics, tiebreak=[F.col("position")]
+        split, ["fetch_id"], settings.target, settings.metrics, tiebreak=[F.col("position")],
+        carry=["response_date"], extra_aggs=[F.min("response_date").alias("date")],
     )
-    dates = parsed_fetches(pages).select("fetch_id", F.col("b.Date").alias("date"))
     rank_cols = [f"{m}_rank" for m in settings.metrics]
-    return ranks.join(dates, "fetch_id").select(
+    return ranks.select(
         "fetch_id", "date", *rank_cols,
         report_sentence([F.col(c) for c in rank_cols], settings.template).alias("value"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from snaprank.operators.records import decode_records
 from snaprank.plans.areas import target_name_variants
 from snaprank.plans.common import sessions_of
+from snaprank.plans.pages import page_global_reconciliation
 from snaprank.plans.reports import session_rankings
 from snaprank.sources.tables import read_feed
 
@@ -54,3 +55,8 @@ def test_names_are_compared_once_for_each_spelling(spark, data_root):
     plan = _physical(target_name_variants(spark, f"{data_root}/sf0.001"))
     # From the last step down: names are compared after rows are counted per name.
     assert "partial_count" in plan[plan.index("ArrowEvalPython") :]
+
+
+def test_responses_are_parsed_once(spark, data_root):
+    plan = _physical(page_global_reconciliation(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
