@@ -3,10 +3,10 @@ target's history and the ties that decided it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaprank.operators.ranking import metric_orders, metric_places, order_key, with_best
+from snaprank.operators.ranking import metric_orders, metric_places, order_key, sorting_tasks, with_best
 from snaprank.operators.sessions import session_summary
 from snaprank.plans.common import sessioned_table
 from snaprank.plans.reports import RANK_COLUMNS, session_rankings
@@ -15,10 +15,17 @@ from snaprank.settings import DEFAULT_SETTINGS, METRICS, RankingSettings
 SESSION = ["key", "session_start"]
 
 
+def key_day() -> Column:
+    """UTC day of the Date that is a session's key."""
+    return F.substring("key", 1, 10).cast("date")
+
+
 def kept_session_rows(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows of the sessions that are reported (not led by a sentinel), keyed by `key`."""
+    # A session starts with its first row, so only rows of that instant tell what leads it.
+    leading = sessioned.filter(F.col("record_ts") == F.col("session_start"))
     kept = (
-        session_summary(sessioned, settings.sentinel_code)
+        session_summary(leading, settings.sentinel_code)
         .filter(~F.col("led_by_sentinel"))
         .select(*SESSION)
     )
@@ -57,11 +64,16 @@ def top_k_per_metric(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
 
 def area_positions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every area's six positions in every kept session, as if each area were the target:
-    the first place of each distinct country string in each metric's order."""
+    the first place of each distinct country string in each metric's order. `day` is the UTC day
+    of the key."""
     places = metric_places(
         kept_session_rows(sessioned, settings), SESSION, settings.metrics, keep=("country",)
-    )
-    return places.groupBy(*SESSION, "country").agg(
+    ).withColumn("day", key_day())
+    tasks = sorting_tasks(sessioned.sparkSession, sessioned.count() * len(settings.metrics))
+    if tasks:
+        # Rows of an area and day meet here, so its latest session is found without another shuffle.
+        places = places.repartition(*tasks, "country", "day")
+    return places.groupBy(*SESSION, "country", "day").agg(
         *[
             F.min(F.when(F.col("metric") == m, F.col("place"))).cast("int").alias(f"{m}_rank")
             for m in settings.metrics
@@ -71,16 +83,15 @@ def area_positions(sessioned: DataFrame, settings: RankingSettings = DEFAULT_SET
 
 def all_areas_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every area's six positions in every kept session, as if it were the target."""
-    return area_positions(sessioned_table(spark, base_dir))
+    return area_positions(sessioned_table(spark, base_dir)).drop("day")
 
 
 def latest_per_day(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Per `by` and UTC day of the key's Date: the row with the greatest session_start, then
-    the greater key. A max over a struct, so it aggregates partially before the shuffle."""
-    day = F.substring("key", 1, 10).cast("date").alias("day")
-    payload = [c for c in rows.columns if c not in (*by, "key", "session_start")]
+    """Per `by` and `day`: the row with the greatest session_start, then the greater key. A max
+    over a struct, so it aggregates partially before the shuffle."""
+    payload = [c for c in rows.columns if c not in (*by, "day", "key", "session_start")]
     latest = F.max(F.struct("session_start", "key", *payload)).alias("_latest")
-    return rows.groupBy(*by, day).agg(latest).select(*by, "day", "_latest.*")
+    return rows.groupBy(*by, "day").agg(latest).select(*by, "day", "_latest.*")
 
 
 def area_daily_positions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +105,7 @@ def position_history(rankings: DataFrame) -> DataFrame:
     present = rankings.filter(~F.col("led_by_sentinel")).filter(
         " OR ".join(f"{c} > 0" for c in RANK_COLUMNS)
     )
-    out = latest_per_day(present.select(*SESSION, *RANK_COLUMNS), [])
+    out = latest_per_day(present.select(*SESSION, key_day().alias("day"), *RANK_COLUMNS), [])
     return out.select("day", "key", "session_start", *RANK_COLUMNS)
 
 

@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from snaprank.operators import ranking
 from snaprank.plans import standings
 from snaprank.plans.common import sessioned_table
 
@@ -15,3 +18,12 @@ def test_only_leading_rows_are_shuffled(spark, data_root):
     plan = top._jdf.queryExecution().executedPlan().toString()
     before_last_shuffle = plan[plan.index("Exchange"):]
     assert "WindowGroupLimit" in before_last_shuffle and "Partial" in before_last_shuffle
+
+
+def test_tasks_that_cut_sessions_hold_no_more_of_a_larger_table(spark, data_root, monkeypatch):
+    table = f"{data_root}/sf0.01"
+    expected = standings.area_daily_positions(spark, table).collect()
+    monkeypatch.setattr(ranking, "SORTED_TOGETHER", 500)
+    tasks = sessioned_table(spark, table, written=False).select(F.spark_partition_id().alias("task"))
+    assert tasks.distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(standings.area_daily_positions(spark, table).collect()) == sorted(expected) and expected
