@@ -76,3 +76,15 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     candidates = known.filter("phrase = 'x y'").selectExpr("*", "2 as size")
     row = phrases._scored(candidates, known, totals).first()
     assert row.cut.score == 1000 * (n // 3 - 1) * n // (n // 3) ** 2
+
+
+def test_seldom_phrases_are_not_spelled_out(spark, documents, monkeypatch):
+    monkeypatch.setattr(phrases, "COUNTED_TOGETHER", 500)
+    rng = random.Random(3)
+    # Frequent words, but hardly a pair of them occurs twice, save for one.
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=40)) + ". new york" for _ in range(300)]
+    docs = documents([(text, "en", None) for text in texts]).select("lang", "text").repartition(5)
+    words = phrases.phrase_counts(docs, {1: None}).filter("f >= 10")
+    bitmap = phrases.phrase_bitmap(docs, 2, phrases.word_bitmap(words), 10)
+    found = phrases.phrase_counts(docs, {2: bitmap}).collect()
+    assert words.count() == 302 and [tuple(row) for row in found] == [("en", 2, "new york", 300)]
