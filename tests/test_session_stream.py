@@ -18,7 +18,7 @@ from snaprank.sources.tables import (
     offsets_behind,
     read_stream,
 )
-from snaprank.streaming import audit
+from snaprank.streaming import audit, sessions
 from snaprank.streaming.reports import (
     report_backlog,
     reports_once,
@@ -124,6 +124,20 @@ def test_held_sessions_are_listed_after_each_portion(spark, reported):
     )
 
 
+def test_a_micro_batch_sorts_its_rows_once(spark, tmp_path, monkeypatch):
+    plans, cut_sessions = [], sessions.cut_sessions
+
+    def noted(*args, **kwargs):
+        plans.append(cut_sessions(*args, **kwargs))
+        return plans[-1]
+
+    monkeypatch.setattr(sessions, "cut_sessions", noted)
+    for batch_id, rows in enumerate(made_up_portions(2)):
+        sessions.advance_sessions(spark, feed(spark, rows), batch_id, sessions.SessionJob(str(tmp_path)))
+    # Rows are compared with the one before them when they are sorted; what is joined later reads the result.
+    assert len(plans) == 2 and not any("lag(_t#" in p._jdf.queryExecution().executedPlan().toString() for p in plans)
+
+
 def test_records_are_traced_to_their_sessions(spark, reported):
     portions, _, state = reported
     steps, late = follow(portions)
